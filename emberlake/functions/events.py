@@ -33,9 +33,21 @@ def _jtype(field: str) -> str:
     return f"coalesce(schema_of_variant(_v:{field}), '')"
 
 
+def with_columns_once(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    Catalyst inlines a projected expression into every later expression and
+    pushed-down filter that reads it, so a JSON parse read by ten field
+    tests would run ten times.  A generator's output is an attribute the
+    optimizer cannot inline, so producing the columns through ``inline`` of
+    a one-element array keeps each expensive value to one evaluation.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
+
+
 def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_v``, the line parsed as VARIANT (null for empty, junk or truncated text)."""
-    return df.withColumn("_v", F.try_parse_json(F.col(line)))
+    """Add ``_v``, the line parsed once as VARIANT (null for empty, junk or truncated text)."""
+    return with_columns_once(df, _v=F.try_parse_json(F.col(line)))
 
 
 def is_object() -> Column:
@@ -138,16 +150,16 @@ def _attr_keys(line: str) -> str:
 def with_attribute_columns(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_am``, an object attribute as ``map<string, variant>`` (last value of a
     repeated key), and ``_ak``, its distinct keys in source order.  Needs ``_v``."""
-    return df.select(
-        "*",
-        F.expr(
+    return with_columns_once(
+        df,
+        _am=F.expr(
             f"CASE WHEN startswith({_ATTR_KIND}, 'OBJECT') "
             "THEN try_cast(_v:event_attribute AS map<string, variant>) END"
-        ).alias("_am"),
-        F.expr(
+        ),
+        _ak=F.expr(
             f"CASE WHEN startswith({_ATTR_KIND}, 'OBJECT') "
             f"THEN array_distinct(json_object_keys(get_json_object({line}, '$.event_attribute'))) END"
-        ).alias("_ak"),
+        ),
     )
 
 

@@ -130,8 +130,8 @@ def with_gold_columns(lines: DataFrame) -> DataFrame:
     event columns of ``with_event_columns``.
     """
     ev = E.with_attribute_columns(E.with_event_columns(lines))
-    ev = ev.withColumn("gold_attributes", E.typed_attributes())
-    return ev.withColumn("reason", E.quarantine_reason())
+    ev = E.with_columns_once(ev, gold_attributes=E.typed_attributes())
+    return E.with_columns_once(ev, reason=E.quarantine_reason())
 
 
 def gold_rows(parsed: DataFrame, extra: tuple | list = ()) -> DataFrame:

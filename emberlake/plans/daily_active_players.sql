@@ -1,8 +1,8 @@
 WITH usable AS (
   SELECT src_path, line,
-         json_extract_string(line, '$.event_type') AS event_type,
+         try(json_extract_string(line, '$.event_type')) AS event_type,
          try(CAST(json_extract(line, '$.user_id') AS BIGINT)) AS user_id,
-         try_strptime(json_extract_string(line, '$.timestamp'), '%Y-%m-%d %H:%M:%S') AS ts
+         try_strptime(try(json_extract_string(line, '$.timestamp')), '%Y-%m-%d %H:%M:%S') AS ts
   FROM game_event_lines
   WHERE try(json_type(line, '$.event_id')) = 'VARCHAR'
     AND try(json_type(line, '$.event_type')) = 'VARCHAR'

@@ -1,5 +1,5 @@
 SELECT min({'p': "partition", 'o': "offset"}).p AS first_partition, min({'p': "partition", 'o': "offset"}).o AS first_offset,
        count(*) AS copies,
-       CASE WHEN try(json_type(CAST(value AS VARCHAR), '$.order_id')) = 'VARCHAR' THEN json_extract_string(CAST(value AS VARCHAR), '$.order_id') END AS order_id
+       CASE WHEN try(json_type(try(decode(value)), '$.order_id')) = 'VARCHAR' THEN json_extract_string(try(decode(value)), '$.order_id') END AS order_id
 FROM order_log WHERE value IS NOT NULL
 GROUP BY key, value, "timestamp" HAVING count(*) >= 2
