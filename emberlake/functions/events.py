@@ -140,17 +140,10 @@ def attribute_kind() -> Column:
     )
 
 
-_ATTR_MAP = "_am"
-
-
-def _attr_keys(line: str) -> str:
-    return "_ak"
-
-
 def with_attribute_columns(df: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_am``, an object attribute as ``map<string, variant>`` (last value of a
     repeated key), and ``_ak``, its distinct keys in source order.  Needs ``_v``."""
-    return with_columns_once(
+    df = with_columns_once(
         df,
         _am=F.expr(
             f"CASE WHEN startswith({_ATTR_KIND}, 'OBJECT') "
@@ -161,16 +154,17 @@ def with_attribute_columns(df: DataFrame, line: str = "line") -> DataFrame:
             f"THEN array_distinct(json_object_keys(get_json_object({line}, '$.event_attribute'))) END"
         ),
     )
+    # One entry per distinct key: its last value and that value's JSON type, typed once.
+    entries = F.expr(
+        f"transform(_ak, k -> named_struct('k', k, 'v', _am[k], 't', {value_type_sql('_am[k]')}))"
+    )
+    return with_columns_once(df, _ae=entries)
 
 
 def attribute_entries(line: str = "line") -> Column:
-    """Needs ``with_attribute_columns``.  For an object attribute, ``array<struct<attr_key, value_type>>`` in source
-    order, one entry per distinct key typed by its last value; null otherwise."""
-    vt = value_type_sql(f"{_ATTR_MAP}[k]")
-    return F.expr(
-        f"CASE WHEN startswith({_ATTR_KIND}, 'OBJECT') THEN "
-        f"transform({_attr_keys(line)}, k -> named_struct('attr_key', k, 'value_type', {vt})) END"
-    )
+    """Needs ``with_attribute_columns``.  For an object attribute, ``array<struct<attr_key,
+    value_type>>`` in source order, one entry per distinct key typed by its last value; null otherwise."""
+    return F.expr("transform(_ae, e -> named_struct('attr_key', e.k, 'value_type', e.t))")
 
 
 def typed_attributes(line: str = "line") -> Column:
@@ -183,27 +177,21 @@ def typed_attributes(line: str = "line") -> Column:
     null, or an object holding a null, a nested object or list, or an
     integer beyond 32 bits.
     """
-    v = f"{_ATTR_MAP}[k]"
-    vt = f"({value_type_sql(v)})"
-    keys = _attr_keys(line)
     slot = (
         "named_struct("
-        "'key', k, "
-        f"'int_value', CASE WHEN {vt} = 'integer' THEN try_variant_get({v}, '$', 'int') END, "
-        f"'float_value', CASE WHEN {vt} = 'number' THEN CAST(variant_get({v}, '$', 'double') AS float) END, "
-        f"'string_value', CASE WHEN {vt} = 'string' THEN variant_get({v}, '$', 'string') END, "
-        f"'bool_value', CASE WHEN {vt} = 'boolean' THEN variant_get({v}, '$', 'boolean') END)"
+        "'key', e.k, "
+        "'int_value', CASE WHEN e.t = 'integer' THEN try_variant_get(e.v, '$', 'int') END, "
+        "'float_value', CASE WHEN e.t = 'number' THEN CAST(variant_get(e.v, '$', 'double') AS float) END, "
+        "'string_value', CASE WHEN e.t = 'string' THEN variant_get(e.v, '$', 'string') END, "
+        "'bool_value', CASE WHEN e.t = 'boolean' THEN variant_get(e.v, '$', 'boolean') END)"
     )
     # Accepted values: strings, booleans, non-integer numbers, integers within 32 bits.
-    ok = (
-        f"({vt} IN ('string', 'boolean', 'number') OR "
-        f"({vt} = 'integer' AND try_variant_get({v}, '$', 'int') IS NOT NULL))"
-    )
+    ok = "(e.t IN ('string', 'boolean', 'number') OR (e.t = 'integer' AND try_variant_get(e.v, '$', 'int') IS NOT NULL))"
     body = (
         "CASE "
         f"WHEN startswith({_ATTR_KIND}, 'ARRAY') THEN array() "
-        f"WHEN startswith({_ATTR_KIND}, 'OBJECT') AND forall({keys}, k -> {ok}) "
-        f"THEN transform({keys}, k -> {slot}) "
+        f"WHEN startswith({_ATTR_KIND}, 'OBJECT') AND forall(_ae, e -> {ok}) "
+        f"THEN transform(_ae, e -> {slot}) "
         "END"
     )
     return F.expr(body).cast(
