@@ -185,7 +185,7 @@ def events_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load gold from the raw lines, then compare its written schema with the gold contract."""
+    """Load gold from the raw lines, then compare its written schema with the declared gold schema."""
     lines = _lines(spark, data_dir)
     out = session.run_dir(spark, "gold_schema_check")
     load_events_to_gold(lines, f"{out}/gold", f"{out}/quarantine")
@@ -249,7 +249,7 @@ def main(argv: list[str] | None = None) -> None:
 
     ``LINES`` is a Parquet table of raw lines (src_path, line_no, line); gold
     goes to ``DIR/gold`` and rejected lines to ``DIR/quarantine``; the written
-    schema is checked against the gold contract.
+    schema is checked against the declared gold schema.
     """
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--input", required=True)
@@ -259,7 +259,7 @@ def main(argv: list[str] | None = None) -> None:
     load_events_to_gold(spark.read.parquet(args.input), f"{args.output}/gold", f"{args.output}/quarantine")
     report = quality.schema_check(spark, read_gold(spark, f"{args.output}/gold").schema, schemas.GOLD_EVENT)
     if report.where(~F.col("passed")).limit(1).count():
-        raise SystemExit("written gold schema differs from the gold contract")
+        raise SystemExit("written gold schema differs from the declared gold schema")
 
 
 if __name__ == "__main__":

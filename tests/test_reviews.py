@@ -30,7 +30,7 @@ def _reviews(spark, n_products=7, per=None):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_negative_samples_contract(spark):
+def test_negative_samples_properties(spark):
     df = _reviews(spark)
     got = {r.product_id: r for r in R.negative_samples(df, seed=1).collect()}
     owners = {r.review_id: r.product_id for r in df.collect()}
