@@ -13,6 +13,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberlake import schemas, session
 from emberlake.functions import events as E
@@ -82,6 +83,18 @@ def write_by_type_and_user(gold: DataFrame, path: str) -> None:
     )
 
 
+BY_TYPE_USER = T.StructType(
+    [f for f in schemas.GOLD_EVENT.fields if f.name not in ("event_type", "user_id", *schemas.GOLD_PARTITIONS)]
+    + [T.StructField("event_type", T.StringType()), T.StructField("user_id", T.LongType())]
+)
+
+
+def read_by_type_and_user(spark: SparkSession, path: str) -> DataFrame:
+    """The event-type/user dataset read back under its declared schema; the folder
+    values become ``event_type`` and ``user_id`` without a type-inference pass."""
+    return spark.read.schema(BY_TYPE_USER).parquet(path)
+
+
 # --- incremental gold ----------------------------------------------------------------
 
 
@@ -197,11 +210,7 @@ def events_by_type_and_user(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     out = session.run_dir(spark, "events_by_type_and_user")
     write_by_type_and_user(ops.gold_events(lines), f"{out}/by_type_user")
-    back = spark.read.parquet(f"{out}/by_type_user")
-    return back.select(
-        "event_id", "timestamp", "location", "device", "ip_address", "event_attribute",
-        F.col("event_type").cast("string").alias("event_type"), F.col("user_id").cast("bigint").alias("user_id"),
-    )
+    return read_by_type_and_user(spark, f"{out}/by_type_user")
 
 
 def gold_events_for_dates(
