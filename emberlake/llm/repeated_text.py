@@ -294,7 +294,8 @@ def repeated_windows(rows: DataFrame, questions: DataFrame, length: int) -> Data
             open_window = (int(key[-1]), int(first[-1])) if total[group[-1]] == 1 else None
 
     asked = questions.groupBy("key").agg(F.collect_list(F.struct("first", "last", "weight")).alias("ranges"))
-    marked = rows.join(asked, "key").select("key", "text", "ranges").mapInArrow(windows, WINDOW_ROW)
+    # All columns of the rows go along, so that Spark deals out the texts once for this and for the cut.
+    marked = rows.join(asked, "key").select(*rows.columns, "ranges").mapInArrow(windows, WINDOW_ROW)
     place = F.coalesce("mark", F.xxhash64("key", "first"))
     return marked.repartition(place).sortWithinPartitions("mark", "other_mark").mapInArrow(met, "key long, first long")
 
@@ -308,11 +309,14 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     cross documents and are judged on the input.  Null texts count as empty.
     Repeated rows are occurrences like any other.  Other columns are ignored.
     """
+    # All three columns are computed, which keeps the plans of both text exchanges alike.
     rows = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), whole_text().alias("text")
+        F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("document"),
+        F.xxhash64("doc_id", "text").alias("key"),
+        whole_text().alias("text"),
     )
     matches = checkpointed(suffix_matches(rows.select("key", "text").where(F.octet_length("text") >= length), length))
-    compared = repeated_windows(rows.select("key", "text"), matches.where("weight > 0"), length)
+    compared = repeated_windows(rows, matches.where("weight > 0"), length)
     found = matches.where("weight = 0").select("key", "first", "last").union(compared.select("key", "first", F.col("first").alias("last")))
     spans = found.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
@@ -338,7 +342,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                 {"doc_id": batch["doc_id"].astype("Int64"), "kept": kept, "n_bytes": sizes, "n_removed": removed, "n_spans": n_spans}
             )
 
-    return rows.join(spans, "key", "left").select("doc_id", "text", "spans").mapInPandas(
+    return rows.join(spans, "key", "left").select("document.doc_id", "text", "spans").mapInPandas(
         cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )
 
