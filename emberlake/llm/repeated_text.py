@@ -235,21 +235,23 @@ def suffix_matches(rows: DataFrame, length: int) -> DataFrame:
     return runs.repartition("part").sortWithinPartitions("part").mapInArrow(merged_ranges, SPAN_ROW)
 
 
-WINDOW_ROW = "mark long, other_mark long, key long, first long, weight long"
+#: A window and its weight are one number, ``4 * first + weight``, to keep the exchange small.
+WINDOW_ROW = "mark long, other_mark int, key long, window long"
 
 
-def _met_windows(mark: np.ndarray, other: np.ndarray, key: np.ndarray, first: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
+def _met_windows(mark: np.ndarray, other: np.ndarray, key: np.ndarray, window: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Windows of one task: repeated ones are settled, and one of each kind goes on to the others."""
-    order = np.lexsort((weight, other, mark))[::-1]  # repeated partners come first
-    mark, other, key, first, weight = (x[order] for x in (mark, other, key, first, weight))
+    order = np.lexsort((window & 3, other, mark))[::-1]  # repeated partners come first
+    mark, other, key, window = (x[order] for x in (mark, other, key, window))
     new = np.concatenate([[True], (mark[1:] != mark[:-1]) | (other[1:] != other[:-1])])
     group = np.cumsum(new) - 1
-    total = np.minimum(np.bincount(group, weight), 2).astype(np.int64)
-    settled = (total[group] > 1) & (weight == 1)
-    none = pa.nulls(int(settled.sum()), pa.int64())
-    done = {"mark": none, "other_mark": none, "key": pa.array(key[settled]), "first": pa.array(first[settled]), "weight": pa.array(np.zeros(int(settled.sum()), np.int64))}
-    go_on = {"mark": mark[new], "other_mark": other[new], "key": key[new], "first": first[new], "weight": total}
-    return pa.Table.from_batches([pa.record_batch(done), pa.record_batch({k: pa.array(v) for k, v in go_on.items()})]).combine_chunks().to_batches()[0]
+    total = np.minimum(np.bincount(group, window & 3), 2).astype(np.int64)
+    settled = (total[group] > 1) & (window & 3 == 1)
+    n = int(settled.sum())
+    columns = WINDOW_ROW.replace(" long", "").replace(" int", "").split(", ")
+    yield pa.record_batch([pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.array(key[settled]), pa.array(window[settled] & ~3)], columns)
+    go_on = (mark[new], other[new].astype(np.int32), key[new], window[new] & ~3 | total)
+    yield pa.record_batch([pa.array(x) for x in go_on], columns)
 
 
 def repeated_windows(rows: DataFrame, questions: DataFrame, length: int) -> DataFrame:
@@ -264,21 +266,22 @@ def repeated_windows(rows: DataFrame, questions: DataFrame, length: int) -> Data
                 for low, high, weight in asked:
                     first = np.arange(low, high + 1)
                     buffer = np.frombuffer(data, np.uint8, high + length - low, low)
-                    marks = [RangeHash(buffer, base).of(first - low, first - low + length) for base in (BASE, OTHER_BASE)]
-                    held.append(np.stack([*(m.view(np.int64) for m in marks), np.full(len(first), key), first, np.full(len(first), weight)]))
+                    mark, other = (RangeHash(buffer, base).of(first - low, first - low + length).view(np.int64) for base in (BASE, OTHER_BASE))
+                    held.append(np.stack([mark, other >> 32, np.full(len(first), key), 4 * first + weight]))
                 if sum(h.shape[1] for h in held) >= RUN:
-                    yield _met_windows(*np.concatenate(held, axis=1))
+                    yield from _met_windows(*np.concatenate(held, axis=1))
                     held = []
         if held:
-            yield _met_windows(*np.concatenate(held, axis=1))
+            yield from _met_windows(*np.concatenate(held, axis=1))
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_window = None  # the last window so far, while it is the only one of its kind
         last = None
         for batch in batches:
             known = batch.filter(batch.column("mark").is_null())
-            yield known.select(["key", "first"])
-            mark, other, key, first, weight = (batch.filter(batch.column("mark").is_valid()).column(i).to_numpy() for i in range(5))
+            yield pa.record_batch({"key": known.column("key"), "first": pa.array(known.column("window").to_numpy() >> 2)})
+            mark, other, key, window = (batch.filter(batch.column("mark").is_valid()).column(i).to_numpy() for i in range(4))
+            first, weight = window >> 2, window & 3
             if not len(mark):
                 continue
             new = np.concatenate([[(mark[0], other[0]) != last], (mark[1:] != mark[:-1]) | (other[1:] != other[:-1])])
@@ -296,7 +299,7 @@ def repeated_windows(rows: DataFrame, questions: DataFrame, length: int) -> Data
     asked = questions.groupBy("key").agg(F.collect_list(F.struct("first", "last", "weight")).alias("ranges"))
     # All columns of the rows go along, so that Spark deals out the texts once for this and for the cut.
     marked = rows.join(asked, "key").select(*rows.columns, "ranges").mapInArrow(windows, WINDOW_ROW)
-    place = F.coalesce("mark", F.xxhash64("key", "first"))
+    place = F.coalesce("mark", F.xxhash64("key", "window"))
     return marked.repartition(place).sortWithinPartitions("mark", "other_mark").mapInArrow(met, "key long, first long")
 
 
