@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The one accepted event-time text form.
-EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A landing folder date inside a path: four digits, dash, two digits, dash, two digits.
 PATH_DATE = r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
 # Default bronze-zone prefix of landed event files.
@@ -45,9 +45,25 @@ def with_columns_once(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
 
 
+# Follows the text inside a JSON list, to prove that the parser read up to its end.
+_END_OF_TEXT = "end of text 7c1f"
+
+
+def parse_json_once(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``_v``, the text parsed once as VARIANT; null unless all of it is one JSON value.
+
+    The parser stops after the first value and ignores what follows, so the
+    text is parsed as the first of two list items.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_OF_TEXT}"]')))
+    whole = f"try_variant_get(_list, '$[1]', 'string') = '{_END_OF_TEXT}'"
+    parsed = with_columns_once(df, _list=listed)
+    return with_columns_once(parsed, _v=F.expr(f"CASE WHEN {whole} THEN variant_get(_list, '$[0]', 'variant') END")).drop("_list")
+
+
 def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``_v``, the line parsed once as VARIANT (null for empty, junk or truncated text)."""
-    return with_columns_once(df, _v=F.try_parse_json(F.col(line)))
+    """Add ``_v``, the line parsed once as VARIANT (null for empty, junk, truncated or trailing text)."""
+    return parse_json_once(df, F.col(line))
 
 
 def is_object() -> Column:

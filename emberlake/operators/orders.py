@@ -17,7 +17,8 @@ SESSION_GAP = "10 minutes"
 
 def decode(log: DataFrame) -> DataFrame:
     """One row per record: partition, offset, the decoded order fields and the record timestamp."""
-    return log.select("partition", "offset", *O.decoded_columns(), "timestamp")
+    columns = ("partition", "offset", "order_id", "user_id", "product_id", "quantity", "timestamp")
+    return O.with_payload(log.select("partition", "offset", "value", "timestamp")).select(*columns)
 
 
 def replay(log: DataFrame, partition: int, offset: int) -> DataFrame:

@@ -19,8 +19,6 @@ MIN_HELPFUL_VOTES = 10
 # Size of the corpus top list, and the per-group count of distinctive words.
 CORPUS_TOP = 1000
 GROUP_TOP = 5
-# Largest list broadcast to every task for the anti-join on the corpus top list.
-BROADCAST_WORDS = 100_000
 # Negative samples per product.
 NEGATIVES = 5
 # Salt buckets per product when numbering review ids; spreads a hot product's ids over tasks.
@@ -71,6 +69,14 @@ def count_lines(counts: DataFrame) -> DataFrame:
     return counts.select(F.concat_ws("\t", F.col("count").cast("string"), word).alias("value"))
 
 
+def counts_from_lines(lines: DataFrame) -> DataFrame:
+    """``word, count`` from the lines of ``count_lines``; NUL stands in for a backslash meanwhile."""
+    count, word = F.split_part("value", F.lit("\t"), F.lit(1)), F.substring("value", F.instr("value", "\t") + 1, F.length("value"))
+    for escaped, plain in (("\\\\", "\0"), ("\\n", "\n"), ("\\r", "\r"), ("\0", "\\")):
+        word = F.replace(word, F.lit(escaped), F.lit(plain))
+    return lines.select(word.alias("word"), count.cast("long").alias("count"))
+
+
 def top_words(counts: DataFrame, k: int = CORPUS_TOP) -> DataFrame:
     """The ``k`` most frequent tokens, ranked by count descending then token ascending.
 
@@ -83,11 +89,6 @@ def top_words(counts: DataFrame, k: int = CORPUS_TOP) -> DataFrame:
     return top.select(F.row_number().over(w).alias("rank"), "word", "count")
 
 
-def _bounded_broadcast(df: DataFrame, rows_bound: int) -> DataFrame:
-    """Broadcast ``df`` when its row count is bounded by construction below ``BROADCAST_WORDS``."""
-    return F.broadcast(df) if rows_bound <= BROADCAST_WORDS else df
-
-
 def group_word_counts(reviews: DataFrame, group: str) -> DataFrame:
     """Occurrences of each token per group."""
     return token_rows(reviews, group).groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
@@ -104,7 +105,7 @@ def distinctive_words(
     so a hot group never ships all of its tokens to one task.
     """
     top = top_words(corpus_counts, corpus_top).select("word")
-    rest = group_counts.join(_bounded_broadcast(top, corpus_top), "word", "left_anti")
+    rest = group_counts.join(top, "word", "left_anti")
     w = Window.partitionBy(group).orderBy(F.desc("count"), F.asc("word"))
     ranked = rest.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(group, "rank", "word", "count")

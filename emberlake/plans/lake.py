@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +52,25 @@ def load_events_to_gold(lines: DataFrame, gold_path: str, quarantine_path: str)
     """
     parsed = ops.with_gold_columns(lines)
     _write_dated(ops.gold_rows(parsed), gold_path)
-    ops.quarantined_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
+    (
+        ops.quarantined_rows(parsed)
+        .withColumn("landed", folder_landing_date(F.col("src_path")))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("landed")
+        .parquet(quarantine_path)
+    )
+
+
+def gold_exists(spark: SparkSession, gold_path: str) -> bool:
+    """Whether gold was ever written.  Any other trouble with reading it is raised."""
+    try:
+        read_gold(spark, gold_path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
@@ -76,7 +95,7 @@ def write_by_type_and_user(gold: DataFrame, path: str) -> None:
     """Rewrite gold rows as a dataset partitioned by event type, then user (replacing it)."""
     (
         gold.drop(*schemas.GOLD_PARTITIONS)
-        .repartition("event_type", "user_id")
+        .hint("rebalance", "event_type", "user_id")
         .write.mode("overwrite")
         .partitionBy("event_type", "user_id")
         .parquet(path)
@@ -111,31 +130,31 @@ def _gold_rows_with_lineage(lines: DataFrame) -> DataFrame:
 def merge_landing_day(spark: SparkSession, lines: DataFrame, gold_path: str, landing_day: str) -> None:
     """Merge the files landed on ``landing_day`` into the incremental gold table.
 
-    The day's good lines go to their own event dates.  For every date they
-    touch, the partition is rebuilt as its existing rows minus any earlier
+    The day's good lines go to their own event dates.  Every date that they
+    touch, or that holds rows of an earlier load of the same files, is rebuilt as its existing rows minus any earlier
     load of the same files plus the new rows, so late events join older dates,
     no earlier row is lost, and running the same day again changes nothing.
+    A date left without rows is replaced by an empty file.
     The rebuilt partitions are checkpointed to the shared folder before they
     replace the old ones, cutting the read-then-overwrite cycle.
     """
     day_lines = lines.where(folder_landing_date(F.col("src_path")) == F.lit(landing_day).cast("date"))
     new = _gold_rows_with_lineage(day_lines)
-    try:
-        existing = read_gold(spark, gold_path)
-    except Exception:
-        existing = None
-    if existing is not None:
-        touched = new.select(*schemas.GOLD_PARTITIONS).distinct()
-        day_files = day_lines.select("src_path").distinct()
-        kept = existing.join(F.broadcast(touched), schemas.GOLD_PARTITIONS, "left_semi").join(
-            day_files, "src_path", "left_anti"
-        )
-        merged = kept.select(*new.columns).unionByName(new)
-    else:
-        merged = new
     session.shared_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    if not gold_exists(spark, gold_path):
+        _write_dated(new, gold_path)
+        return
+    existing = read_gold(spark, gold_path)
+    day_files = day_lines.select("src_path").distinct()
+    replaced = existing.join(day_files, "src_path", "left_semi").select(*schemas.GOLD_PARTITIONS)
+    touched = new.select(*schemas.GOLD_PARTITIONS).union(replaced).distinct()
+    kept = existing.join(touched, schemas.GOLD_PARTITIONS, "left_semi").join(day_files, "src_path", "left_anti")
+    merged = kept.select(*new.columns).unionByName(new).checkpoint(eager=True)
+    emptied = touched.join(merged.select(*schemas.GOLD_PARTITIONS).distinct(), schemas.GOLD_PARTITIONS, "left_anti").collect()
     _write_dated(merged, gold_path)
+    for date in emptied:  # at most one per calendar date
+        folder = "/".join(f"{name}={date[name]}" for name in schemas.GOLD_PARTITIONS)
+        merged.drop(*schemas.GOLD_PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{gold_path}/{folder}")
 
 
 def load_landed_before(spark: SparkSession, lines: DataFrame, gold_path: str, landing_day: str) -> None:
@@ -148,20 +167,23 @@ def load_landed_before(spark: SparkSession, lines: DataFrame, gold_path: str, la
 
 
 def land_bronze(lines: DataFrame, bronze_path: str, prefix: str = E.BRONZE_PREFIX) -> DataFrame:
-    """Land every line of dated files unchanged under year=/month=/day= folders of
-    their landing date, and return the manifest of files (undated ones rejected)."""
+    """Land every line of dated files unchanged under year=/month=/day=/file= folders of
+    their landing date, and return the manifest of files (undated ones rejected).
+
+    Landing a file again replaces it; the day's other files stay."""
     ld = E.landing_date(F.col("src_path"))
     landed = lines.where(E.landed_path(F.col("src_path"), prefix).isNotNull()).select(
         F.col("line").alias("value"),
         F.date_format(ld, "yyyy").alias("year"),
         F.date_format(ld, "MM").alias("month"),
         F.date_format(ld, "dd").alias("day"),
+        F.regexp_extract("src_path", "[^/]*$", 0).alias("file"),
     )
     (
-        landed.hint("rebalance", "year", "month", "day")
+        landed.hint("rebalance", "year", "month", "day", "file")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", "day")
+        .partitionBy("year", "month", "day", "file")
         .text(bronze_path)
     )
     return ops.landing_manifest(lines, prefix)
@@ -224,14 +246,13 @@ def gold_events_for_dates(
 
 
 def events_gold_incremental(spark: SparkSession, data_dir: str, landing_day: str = "2024-03-15") -> DataFrame:
-    """Build gold from files landed before ``landing_day``, merge that day in (twice,
-    the second run being a no-op), and return the whole gold table."""
+    """Build gold from files landed before ``landing_day``, merge that day in, and
+    return the whole gold table."""
     lines = _lines(spark, data_dir)
     out = session.run_dir(spark, "events_gold_incremental")
     gold_path = f"{out}/gold"
     load_landed_before(spark, lines, gold_path, landing_day)
     merge_landing_day(spark, lines, gold_path, landing_day)
-    merge_landing_day(spark, lines, gold_path, landing_day)
     return read_gold(spark, gold_path).select(*GOLD_COLUMNS)
 
 

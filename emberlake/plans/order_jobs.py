@@ -14,10 +14,8 @@ from emberlake.operators import orders as ops
 from emberlake.operators import quality
 from emberlake.sources import log as topic
 from emberlake.streaming import orders as S
-from emberlake.tables import read_table
+from emberlake.tables import read_table, stream_path
 
-LOG_GLOB = "order_log.parquet"
-FEED_GLOB = "order_feed.parquet"
 WINDOW_KEYS = ["window_start", "product_id"]
 
 
@@ -27,7 +25,7 @@ def _prepare(spark: SparkSession, job: str) -> str:
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_log_stream(spark, data_dir, LOG_GLOB)
+    return S.read_log_stream(spark, stream_path(data_dir, "order_log"))
 
 
 # --- streaming runs -----------------------------------------------------------------------
@@ -88,7 +86,7 @@ def session_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the feed's lines through a stream on a five-second processing-time trigger."""
     out = _prepare(spark, "line_stream_passthrough")
-    lines = S.read_lines_stream(spark, data_dir, FEED_GLOB)
+    lines = S.read_lines_stream(spark, stream_path(data_dir, "order_feed"))
     q = S.write_files(lines, f"{out}/lines", f"{out}/checkpoint", trigger={"processingTime": "5 seconds"})
     S.finish(q)
     return spark.read.parquet(f"{out}/lines")

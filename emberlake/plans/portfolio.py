@@ -85,7 +85,8 @@ def run_backfill(spark: SparkSession, positions: DataFrame, ticks: DataFrame, st
             .partitionBy("year", "month", "day")
             .parquet(f"{out}/{name}")
         )
-    return spark.read.parquet(f"{out}/values").select("date", "user_id", "total_value")
+    written = spark.read.schema(values.schema).parquet(f"{out}/values")
+    return written.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select("date", "user_id", "total_value")
 
 
 def bars_from_avro(spark: SparkSession, avro_path: str, out: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from emberlake import session
 from emberlake.operators import reviews as R
 from emberlake.sources import files
-from emberlake.tables import read_table
+from emberlake.tables import read_table, table_path
 
 LOOKUP_PRODUCT = "B0HOTDEAL1"
 
@@ -28,7 +28,7 @@ def run_word_count(spark: SparkSession, input_folder: str, output: str, name_glo
     """Count every token of all review bodies and write ``count<TAB>token`` text lines."""
     counts = R.word_counts(files.read_reviews(spark, input_folder, name_glob))
     R.count_lines(counts).write.mode("overwrite").text(output)
-    return counts
+    return R.counts_from_lines(spark.read.text(output))
 
 
 # --- runs over a data folder ---------------------------------------------------------
@@ -42,14 +42,13 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     out = session.run_dir(spark, "helpful_reviews")
-    return run_helpful_reviews(spark, data_dir, out, "reviews*.parquet")
+    return run_helpful_reviews(spark, table_path(data_dir, "reviews"), out)
 
 
 def review_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     out = session.run_dir(spark, "review_word_count")
-    run_word_count(spark, data_dir, out, "reviews*.parquet")
-    return R.word_counts(files.read_reviews(spark, data_dir, "reviews*.parquet"))
+    return run_word_count(spark, table_path(data_dir, "reviews"), out)
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = R.CORPUS_TOP) -> DataFrame:
@@ -88,7 +87,7 @@ def review_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 def review_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review shard found recursively under the folder, read with the declared schema."""
     session.prepare(spark)
-    return R.with_review_date(files.read_reviews(spark, data_dir, "reviews*.parquet"))
+    return R.with_review_date(files.read_reviews(spark, table_path(data_dir, "reviews")))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

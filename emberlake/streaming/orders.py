@@ -18,7 +18,7 @@ import time
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -31,6 +31,9 @@ WATERMARK_SESSION = "30 seconds"
 WATERMARK_SINK = "30 seconds"
 SESSION_GAP_MINUTES = 10
 SESSION_TIMEOUT = "1 hour"
+# What one micro-batch takes at most, so that a backlog is worked off in steps of bounded size.
+FILES_PER_BATCH = 64
+OFFSETS_PER_BATCH = 20_000_000
 
 
 # --- sources --------------------------------------------------------------------
@@ -41,7 +44,7 @@ def read_log_stream(
     folder: str | None = None,
     name_glob: str = "*.parquet",
     kafka_options: dict | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The order log as an unbounded DataFrame in the Kafka record schema.
 
@@ -50,14 +53,12 @@ def read_log_stream(
     stored records under ``folder`` are streamed as files in name order.
     """
     if kafka_options:
-        reader = spark.readStream.format("kafka")
+        reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", OFFSETS_PER_BATCH)
         for k, v in kafka_options.items():
             reader = reader.option(k, v)
         return reader.load()
     reader = spark.readStream.schema(schemas.LOG_RECORD).option("pathGlobFilter", name_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def read_lines_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet", column: str = "line") -> DataFrame:
@@ -155,6 +156,11 @@ LABEL_SCHEMA = "session_id string, user_id string, order_id string, quantity int
 LABEL_STATE = "session_start_us long, last_us long"
 
 
+def _expire(state: GroupState, last_us: int, timeout_us: int) -> None:
+    """Let the state end ``timeout_us`` after its last record, or at once if the watermark is past that."""
+    state.setTimeoutTimestamp(max((last_us + timeout_us) // 1000, state.getCurrentWatermarkMs() + 1))
+
+
 def _label_group(gap_us: int, timeout_us: int):
     def label(key, batches, state: GroupState):
         if state.hasTimedOut:
@@ -189,7 +195,7 @@ def _label_group(gap_us: int, timeout_us: int):
         )
         last_us = int(seen[-1])
         state.update((int(first_us[-1]), last_us))
-        state.setTimeoutTimestamp(last_us // 1000 + timeout_us // 1000)
+        _expire(state, last_us, timeout_us)
         yield out
 
     return label
@@ -265,7 +271,7 @@ def _totals_group(gap_us: int, timeout_us: int):
             rows.append((int(first), s_total, s_has, sorted(s_ids), sorted(s_times)))
         first, s_total, s_has, s_ids, s_times = rows[-1]
         state.update((first, int(seen[-1]), s_total, s_has, s_ids, s_times))
-        state.setTimeoutTimestamp(int(seen[-1]) // 1000 + timeout_us // 1000)
+        _expire(state, int(seen[-1]), timeout_us)
         yield pd.DataFrame(
             {
                 "session_id": [user + "-" + pd.Timestamp(r[0], unit="us").strftime("%Y%m%d%H%M%S") for r in rows],
@@ -308,9 +314,14 @@ def late_rows(batch: DataFrame, watermark_us: int | None) -> DataFrame:
 
 
 def wait_for_batches(query, batches: int, timeout_s: float = 300.0) -> None:
-    """Block until ``query`` has completed at least ``batches`` micro-batches (or stopped)."""
+    """Block until ``query`` has completed at least ``batches`` micro-batches (or stopped).
+
+    Raises ``TimeoutError`` if that takes longer than ``timeout_s``.
+    """
     deadline = time.time() + timeout_s
-    while query.isActive and time.time() < deadline:
+    while query.isActive:
+        if time.time() > deadline:
+            raise TimeoutError(f"fewer than {batches} micro-batches after {timeout_s:g} s")
         progress = query.lastProgress
         if progress is not None and progress.get("batchId", -1) + 1 >= batches:
             return
@@ -350,8 +361,9 @@ def late_order_report(spark: SparkSession, folder: str, out: str, name_glob: str
     aggregate (append mode; Spark itself drops late rows) and a stateless
     tagger that stores each batch's rows with its batch id.  A row is late
     when its window had already closed under the watermark in force for late
-    rows in its batch, which is the previous batch's eviction watermark, read
-    from the tagger's progress reports.  Returns the dropped rows with that
+    rows in its batch.  That is the previous batch's eviction watermark: the
+    latest time in all batches before that one, less the allowed delay, which
+    the stored rows themselves tell for any number of batches.  Returns the dropped rows with that
     watermark; the closed windows are in ``out/windows``.
     """
     agg = closed_window_sums(read_log_stream(spark, folder, name_glob, max_files_per_trigger=1), size, watermark)
@@ -365,14 +377,13 @@ def late_order_report(spark: SparkSession, folder: str, out: str, name_glob: str
     rows = decoded(read_log_stream(spark, folder, name_glob, max_files_per_trigger=1)).withWatermark("timestamp", watermark)
     q = rows.writeStream.option("checkpointLocation", f"{out}/checkpoint-tagged").foreachBatch(tag).trigger(availableNow=True).start()
     finish(q)
-    marks = []
-    for p in q.recentProgress:
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm is not None:
-            marks.append((int(p["batchId"]) + 1, wm))
-    late_marks = spark.createDataFrame(marks, "batch_id long, wm string").groupBy("batch_id").agg(F.max("wm").alias("wm"))
-    late_marks = late_marks.select("batch_id", F.to_timestamp("wm").alias("late_watermark"))
     tagged = spark.read.parquet(tagged_path).drop("batch")
+    latest = tagged.groupBy("batch_id").agg(F.max("timestamp").alias("latest"))
+    before = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -2)
+    late_marks = latest.select(
+        "batch_id",
+        (F.date_trunc("millisecond", F.max("latest").over(before)) - F.expr(f"INTERVAL {watermark}")).alias("late_watermark"),
+    )
     window_end = F.window("timestamp", size).end
-    dropped = tagged.join(F.broadcast(late_marks), "batch_id").where(window_end <= F.col("late_watermark"))
+    dropped = tagged.join(late_marks, "batch_id").where(window_end <= F.col("late_watermark"))
     return dropped.select("partition", "offset", "order_id", "product_id", "quantity", "timestamp", "batch_id", "late_watermark")
