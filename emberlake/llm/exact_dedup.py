@@ -49,12 +49,10 @@ def exact_duplicates(documents: DataFrame, salts: int = SALTS) -> DataFrame:
     document and share its answer.  Other columns are ignored.
     """
     rows = _rows(documents, salts)
-    shares = rows.groupBy("text_sha256", "salt", "bare").agg(
-        F.max("standing").alias("standing"), F.count(F.lit(1)).alias("n")
-    )
-    groups = shares.groupBy("text_sha256", "bare").agg(
-        F.max("standing").alias("best"), F.sum("n").alias("group_size")
-    )
+    shares = rows.withColumn("n", F.lit(1).cast("long"))
+    if salts > 1:
+        shares = rows.groupBy("text_sha256", "salt", "bare").agg(F.max("standing").alias("standing"), F.count(F.lit(1)).alias("n"))
+    groups = shares.groupBy("text_sha256", "bare").agg(F.max("standing").alias("best"), F.sum("n").alias("group_size"))
     order = F.col("best") % _number(_ID_SPAN)
     winners = groups.select(
         "text_sha256",
@@ -70,8 +68,12 @@ def exact_duplicates(documents: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = exact_duplicates(documents).where("kept").select(F.col("doc_id").alias("id"), "text_sha256")
+    """The documents that stay, with all their columns.
+
+    Here the shares of a text are combined in one step: only one row per task
+    reaches it, and the texts are dealt out once less.
+    """
+    kept = exact_duplicates(documents, salts=1).where("kept").select(F.col("doc_id").alias("id"), "text_sha256")
     bare = F.translate(F.coalesce("document.text", F.lit("")), SPACES, "")
     same = F.col("document.doc_id").eqNullSafe(F.col("id")) & (F.sha2(bare, 256) == F.col("text_sha256"))
     return documents.select(F.struct("*").alias("document")).join(kept, same, "left_semi").select("document.*")

@@ -7,7 +7,7 @@ bounds derived from the set sizes tell where they can be:
 1. Two sets of similar size that reach the threshold differ in a bounded number
    of n-grams.  With the n-grams dealt to more column blocks than that, such
    sets agree on at least one whole block.  Documents that agree on no block
-   with another are done.
+   with another are done, and so are those whose small sketches differ too much.
 2. The others fall into small clusters.  Within each, the product is formed
    block by block, overlaps add up over the columns, and pairs below the
    overlap that their sizes demand are discarded.
@@ -33,6 +33,11 @@ from emberlake.tables import read_table
 #: Rows of one block of a cluster's matrix, and columns multiplied at a time.
 BLOCK_ROWS = 1024
 BLOCK_COLUMNS = 4096
+#: From so many column blocks on, blocks without n-grams don't count as agreement.
+#: That all agreeing blocks of a linked pair are empty is then next to impossible.
+FULL_BLOCKS = 8
+#: Ranges of a set's sketch, and the filled ranges from which a sketch is trusted.
+SKETCH, SKETCH_LEAST = 64, 32
 #: Signatures that a task gathers before it combines the equal ones.
 SIGNATURES_AT_ONCE = 1_000_000
 
@@ -82,11 +87,32 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         owner = np.repeat(np.arange(len(sizes)), count)
         block = np.arange(len(owner)) - first[owner]
         place = own_level[owner].astype(np.uint64) << np.uint64(32) | block.astype(np.uint64)
-        marks.append(mixed(sums[ends] - sums[ends - n_in] + mixed(place)))
-        owners.append(owner)
+        used = (n_in > 0) | (count[owner] < FULL_BLOCKS)
+        marks.append(mixed(sums[ends] - sums[ends - n_in] + mixed(place))[used])
+        owners.append(owner[used])
     return np.concatenate(marks), np.concatenate(owners)
 
 
+def sketches(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """One byte of the smallest fingerprint in each of some equal ranges; 0 where a range is empty."""
+    n = len(bounds) - 1
+    slot = np.repeat(np.arange(n), np.diff(bounds)) * SKETCH + (shingles >> np.uint64(58)).astype(np.int64)
+    first = np.flatnonzero(np.diff(slot, prepend=-1))
+    table = np.zeros(n * SKETCH, dtype=np.uint8)
+    table[slot[first]] = (shingles[first] & np.uint64(255)).astype(np.uint8) | 1
+    return [row.tobytes() for row in table.reshape(n, SKETCH)]
+
+
+def _may_link(a: pd.Series, b: pd.Series, percent: int) -> pd.Series:
+    """Whether the share of equal ranges leaves the threshold possible; five deviations are allowed."""
+    one, other = (np.frombuffer(b"".join(x), dtype=np.uint8).reshape(len(x), SKETCH) for x in (a, b))
+    filled = ((one | other) > 0).sum(1)
+    equal = ((one == other) & (one > 0)).sum(1)
+    share = percent / 100
+    slack = 5 * np.sqrt(share * (1 - share) * np.maximum(filled, 1))
+    return pd.Series((filled < SKETCH_LEAST) | (equal >= share * filled - slack))
+
+
 def links_in(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the rows of one block of the product as all of its links would.
 
@@ -144,7 +170,7 @@ def _text_groups(texts: list[bytes]) -> Iterator[slice]:
 
 
 def shingle_counts(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, mark`` per document; equal sets have equal marks, empty sets none."""
+    """``doc_id, n_shingles, mark, sketch`` per document; equal sets have equal marks, empty sets none."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -154,9 +180,16 @@ def shingle_counts(documents: DataFrame, width: int) -> DataFrame:
                 sizes = np.diff(bounds)
                 mark = pd.array(set_marks(shingles, bounds).view(np.int64), dtype="Int64")
                 mark[sizes == 0] = pd.NA
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].astype("Int64"), "n_shingles": sizes, "mark": mark})
+                yield pd.DataFrame(
+                    {
+                        "doc_id": batch["doc_id"].iloc[part].astype("Int64"),
+                        "n_shingles": sizes,
+                        "mark": mark,
+                        "sketch": sketches(shingles, bounds),
+                    }
+                )
 
-    return documents.mapInPandas(counted, "doc_id long, n_shingles long, mark long")
+    return documents.mapInPandas(counted, "doc_id long, n_shingles long, mark long, sketch binary")
 
 
 def _combined(mark: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
@@ -165,12 +198,13 @@ def _combined(mark: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
     mark, node = mark[order], node[order]
     first = np.concatenate([[True], mark[1:] != mark[:-1]])
     leader = node[np.maximum.accumulate(np.where(first, np.arange(len(mark)), 0))]
-    use = first | (leader != node)
+    use = np.flatnonzero(first | (leader != node))
+    use = use[np.argsort(leader[use], kind="stable")]  # equal values side by side compress well in the shuffle
     return pa.record_batch(
         {
             "signature": pa.array(mark[use].view(np.int64), mask=~first[use]),
             "a": pa.array(leader[use].view(np.int64)),
-            "b": pa.array(node[use].view(np.int64)),
+            "b": pa.array(node[use].view(np.int64), mask=first[use]),
         }
     )
 
@@ -207,6 +241,8 @@ def candidate_links(documents: DataFrame, width: int, percent: int) -> DataFrame
                 last, leader = mark[-1], leaders[-1]
                 pair = leaders != node
                 yield pa.record_batch({"a": pa.array(leaders[pair]), "b": pa.array(node[pair])})
+                chain = np.flatnonzero(~first[1:] & (leaders[1:] != node[:-1]))  # beside its leader, each meets the one before
+                yield pa.record_batch({"a": pa.array(node[chain]), "b": pa.array(node[chain + 1])})
             yield known.select(["a", "b"])
 
     rows = documents.select("text").mapInArrow(signed, "signature long, a long, b long")
@@ -216,7 +252,20 @@ def candidate_links(documents: DataFrame, width: int, percent: int) -> DataFrame
 
 def similar_sets(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """``node, component`` of the linked sets, by their marks."""
-    clusters = components(candidate_links(documents, width, percent))
+    drawn = sets.where("mark is not null").groupBy("mark").agg(F.first("sketch").alias("sketch"))
+
+    @F.pandas_udf("boolean")
+    def possible(a: pd.Series, b: pd.Series) -> pd.Series:
+        return _may_link(a, b, percent)
+
+    candidates = (
+        candidate_links(documents, width, percent)
+        .distinct()
+        .join(drawn.select(F.col("mark").alias("a"), F.col("sketch").alias("sketch_a")), "a")
+        .join(drawn.select(F.col("mark").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+        .where(possible("sketch_a", "sketch_b"))
+    )
+    clusters = components(candidates.select("a", "b"))
     smallest = sets.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("id"))
     cells = matrix_cells(clusters, BLOCK_ROWS).join(smallest, F.col("node") == F.col("mark")).select("id", "cluster", "i", "j")
 
