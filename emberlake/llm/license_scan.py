@@ -102,11 +102,10 @@ def _rule_table() -> Column:
     return F.arrays_zip(*[c.alias(n) for c, n in zip(columns, names)])
 
 
-def _detections(text: Column) -> Column:
-    """Detections left after suppression: ``confidence, label, start, end``."""
-    lower = F.lower(text)
-    declared = lower.contains("spdx-") | lower.contains("://")  # identifiers and addresses spell names their own way
-    running = F.filter(_rule_table(), lambda r: F.contains(lower, r["keyword"]) & (declared | F.contains(lower, r["own"])))
+def _detections(lower: Column) -> Column:
+    """Detections in a lower-case text left after suppression: ``confidence, label, start, end``."""
+    own_spelling = ("spdx", "://")  # identifiers and addresses spell names their own way
+    running = F.filter(_rule_table(), lambda r: F.contains(lower, r["keyword"]) & (r["keyword"].isin(*own_spelling) | F.contains(lower, r["own"])))
     found = F.flatten(
         F.transform(
             running,
@@ -134,7 +133,10 @@ def license_mentions(documents: DataFrame) -> DataFrame:
     """
     text = whole_text()
     words = F.regexp_count(text, F.lit(f"{_WORD_CHAR}+")).cast("long")
-    found = documents.select("doc_id", text.alias("text"), words.alias("n_words"), match_spans(text, F.lit(_PHRASE)).alias("spans"))
+    found = documents.select(
+        "doc_id", text.alias("text"), words.alias("n_words"), match_spans(text, F.lit(_PHRASE)).alias("spans"),
+        F.when(text.rlike(MENTION), F.lower(text)).alias("lower"),  # once for all rules
+    )
 
     def word_at(span: Column) -> Column:
         return F.regexp_count(F.substring("text", F.lit(1), span["start"]), F.lit(f"{_WORD_CHAR}+")).cast("long")
@@ -156,7 +158,7 @@ def license_mentions(documents: DataFrame) -> DataFrame:
             F.when(some, word_at(F.element_at("spans", -1))).alias("last"),
         ).alias("phrases"),
         F.when(some, F.array_compact(F.array(*labels))).otherwise(F.expr("cast(array() as array<string>)")).alias("phrase_labels"),
-        F.when(F.col("text").rlike(MENTION), _detections(F.col("text"))).otherwise(none).alias("detections"),
+        F.when(F.col("lower").isNotNull(), _detections(F.col("lower"))).otherwise(none).alias("detections"),
     )
 
 
