@@ -9,6 +9,8 @@ map-side to one partial row per task before the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,19 +35,28 @@ def day_bounds_ms(day: str) -> tuple[Column, Column]:
     return start, start + MS_PER_DAY
 
 
-def _order_key(order: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in order])
+def _order_key(ticks: DataFrame) -> Column:
+    """One value that orders ticks by time, then trade id; by time, then price where a feed has no ids.
+
+    Time and id share one decimal, which a hash aggregate can hold in its
+    buffer; with a struct, Spark would sort all ticks before combining them.
+    Missing times and ids come first.
+    """
+    if "trade_id" not in ticks.columns:
+        return F.struct("time", "price")
+    time = F.coalesce("time", F.lit(-(10**17))).cast("decimal(18,0)")
+    return time * F.lit(Decimal(2**64)) + F.coalesce("trade_id", F.lit(-(2**63))).cast("decimal(19,0)")
 
 
-def ohlcv(ticks: DataFrame, window: str = "1 hour", order: tuple[str, ...] = ("time", "trade_id")) -> DataFrame:
+def ohlcv(ticks: DataFrame, window: str = "1 hour") -> DataFrame:
     """OHLCV bars per symbol and half-open, epoch-aligned window.
 
-    open and close are the prices of the first and last tick by ``order``
-    (time, then the exchange's trade id), so the result does not depend on
-    row order or partitioning; volume sums ``qty``.  Windows without ticks
+    open and close are the prices of the first and last tick by time, then the
+    exchange's trade id, so the result does not depend on row order or
+    partitioning; volume sums ``qty``.  Windows without ticks
     give no row.
     """
-    key = _order_key(list(order))
+    key = _order_key(ticks)
     bars = ticks.groupBy(F.window(tick_instant(), window).alias("w"), "symbol").agg(
         F.min_by("price", key).alias("open"),
         F.max("price").alias("high"),
@@ -56,24 +67,24 @@ def ohlcv(ticks: DataFrame, window: str = "1 hour", order: tuple[str, ...] = ("t
     return bars.select(F.col("w.start").alias("time"), "symbol", "open", "high", "low", "close", "volume")
 
 
-def latest_close(ticks: DataFrame, window: str = "1 hour", order: tuple[str, ...] = ("time", "trade_id")) -> DataFrame:
+def latest_close(ticks: DataFrame, window: str = "1 hour") -> DataFrame:
     """Each symbol's last close: the price of its latest tick and the start of that tick's bar.
 
     Equals the close of the symbol's latest bar of ``ohlcv``, computed as one
     partial aggregate per symbol instead of building every bar and ranking.
     """
-    key = _order_key(list(order))
-    last = ticks.groupBy("symbol").agg(F.max_by(F.struct("time", "price"), key).alias("t"))
+    key = _order_key(ticks)
+    last = ticks.groupBy("symbol").agg(F.max("time").alias("last_time"), F.max_by("price", key).alias("close"))
     return last.select(
         "symbol",
-        F.window(F.timestamp_millis(F.col("t.time")), window).start.alias("time"),
-        F.col("t.price").alias("close"),
+        F.window(tick_instant("last_time"), window).start.alias("time"),
+        "close",
     )
 
 
-def day_closes(ticks: DataFrame, order: tuple[str, ...] = ("time", "trade_id")) -> DataFrame:
+def day_closes(ticks: DataFrame) -> DataFrame:
     """Each symbol's close for each UTC day it traded: the price of its latest tick that day."""
-    key = _order_key(list(order))
+    key = _order_key(ticks)
     return ticks.groupBy(tick_day().alias("date"), "symbol").agg(F.max_by("price", key).alias("close"))
 
 

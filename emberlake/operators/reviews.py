@@ -26,7 +26,7 @@ ID_SALTS = 64
 # Hash buckets of products for the two-level prefix sum of block offsets.
 OFFSET_BUCKETS = 256
 
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def review_date(text: Column) -> Column:

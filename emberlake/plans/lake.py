@@ -114,6 +114,26 @@ def read_by_type_and_user(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BY_TYPE_USER).parquet(path)
 
 
+def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The event files that ``land_bronze`` wrote, as raw lines with their source path.
+
+    Text files carry no line numbers, so ``line_no`` is null.
+    """
+    day = F.make_date("year", "month", "day")
+    path = F.concat(F.lit("data/"), F.date_format(day, "yyyy-MM-dd"), F.lit("/"), F.col("file").cast("string"))
+    return spark.read.text(bronze_path).select(
+        path.alias("src_path"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
+    )
+
+
+def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines of all ``*.json`` files below ``folder``, as they arrive from the game servers."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    return reader.text(folder).select(
+        F.col("_metadata.file_path").alias("src_path"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
+    )
+
+
 # --- incremental gold ----------------------------------------------------------------
 
 
@@ -198,6 +218,12 @@ def snapshot_json(players: DataFrame) -> DataFrame:
     return players.select("user_id", body.alias("json"))
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """A written snapshot as ``(user_id, json)``."""
+    body = F.col("value")
+    return spark.read.text(path).select(F.get_json_object(body, "$.user_id").cast("long").alias("user_id"), body.alias("json"))
+
+
 def write_snapshot(players: DataFrame, path: str) -> None:
     """Write the snapshot as JSON lines, replacing the previous one entirely."""
     snapshot_json(players).select(F.col("json").alias("value")).write.mode("overwrite").text(path)
@@ -271,22 +297,28 @@ def player_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     players = read_table(spark, data_dir, "players")
     out = session.run_dir(spark, "player_snapshot")
     write_snapshot(players, f"{out}/snapshot")
-    return snapshot_json(players)
+    return read_snapshot(spark, f"{out}/snapshot")
 
 
 def main(argv: list[str] | None = None) -> None:
     """spark-submit entry point: ``events_to_gold --input LINES --output DIR``.
 
-    ``LINES`` is a Parquet table of raw lines (src_path, line_no, line); gold
+    ``LINES`` is a Parquet table of raw lines (src_path, line_no, line), a
+    folder of raw JSON files, or a bronze zone, as ``--input-format`` says; gold
     goes to ``DIR/gold`` and rejected lines to ``DIR/quarantine``; the written
     schema is checked against the declared gold schema.
     """
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--input", required=True)
+    parser.add_argument("--input-format", choices=["table", "json", "bronze"], default="table")
     parser.add_argument("--output", required=True)
     args = parser.parse_args(argv)
     spark = session.prepare(SparkSession.builder.appName("events_to_gold").getOrCreate())
-    load_events_to_gold(spark.read.parquet(args.input), f"{args.output}/gold", f"{args.output}/quarantine")
+    if args.input_format == "table":
+        lines = spark.read.parquet(args.input)
+    else:
+        lines = (read_landed if args.input_format == "bronze" else read_event_files)(spark, args.input)
+    load_events_to_gold(lines, f"{args.output}/gold", f"{args.output}/quarantine")
     report = quality.schema_check(spark, read_gold(spark, f"{args.output}/gold").schema, schemas.GOLD_EVENT)
     if report.where(~F.col("passed")).limit(1).count():
         raise SystemExit("written gold schema differs from the declared gold schema")

@@ -3,13 +3,15 @@
 The daily job extracts one run date's positions and ticks, writes that day's
 hourly bars partitioned by symbol and the day's values, replacing earlier
 output for the date.  The backfill runs the same valuation for a whole date
-range as one Spark plan with the date in every key, and replaces only the
-dates it covers.
+range as one Spark plan with the date in every key, and writes the same dated
+folders.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from emberlake.tables import read_table
 
 RUN_DATE = "2024-03-15"
 RANGE = ("2024-03-01", "2024-03-31")
+# Dates whose output a backfill writes side by side.
+DATES_AT_ONCE = 8
 
 
 def write_bars(bars: DataFrame, path: str) -> None:
@@ -57,36 +61,48 @@ def run_daily(spark: SparkSession, positions: DataFrame, ticks: DataFrame, run_d
 
 
 def run_backfill(spark: SparkSession, positions: DataFrame, ticks: DataFrame, start: str, end: str, out: str) -> DataFrame:
-    """Backfill ``start``..``end`` in one job.
+    """Backfill ``start``..``end`` and return the values written for these dates.
 
-    Bars and values are written under ``year=yyyy/month=MM/day=dd`` folders
-    with dynamic partition overwrite, so a rerun replaces exactly the dates
-    it covers; dates without positions produce no values and are skipped.
+    All dates are computed in one plan and staged by date.  Each date with
+    positions then goes to the folders that the daily job writes
+    (``yyyy/MM/dd``), so either job replaces what the other wrote for a date.
+    Dates without positions are skipped.
     """
     session.prepare(spark)
-    pos = M.positions_between(positions, start, end)
-    days_with_positions = pos.select(F.col("last_updated").alias("date")).distinct()
-    rng_ticks = M.ticks_between(ticks, start, end)
-    bars = M.ohlcv(rng_ticks).withColumn("date", F.to_date("time"))
-    bars = bars.join(F.broadcast(days_with_positions), "date", "left_semi")
+    stage = session.run_dir(spark, "backfill")
+    bars = M.ohlcv(M.ticks_between(ticks, start, end)).withColumn("date", F.to_date("time"))
     values = M.portfolio_backfill(positions, ticks, start, end)
 
-    def parts(df: DataFrame) -> DataFrame:
-        return df.withColumn("year", F.date_format("date", "yyyy")).withColumn(
-            "month", F.date_format("date", "MM")
-        ).withColumn("day", F.date_format("date", "dd"))
+    def staged(frame: DataFrame, name: str) -> DataFrame:
+        frame.hint("rebalance", "date").write.partitionBy("date").parquet(f"{stage}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{stage}/{name}")
 
-    for df, name in ((bars, "bars"), (values, "values")):
-        (
-            parts(df)
-            .hint("rebalance", "year", "month", "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month", "day")
-            .parquet(f"{out}/{name}")
-        )
-    written = spark.read.schema(values.schema).parquet(f"{out}/values")
-    return written.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))).select("date", "user_id", "total_value")
+    bars, values = staged(bars, "bars"), staged(values, "values")
+    days = [row["date"] for row in values.select("date").distinct().collect()]  # at most one per calendar date
+    if not days:
+        return values.select("date", "user_id", "total_value")
+
+    def publish(day: dt.date) -> str:
+        folder = day.strftime("%Y/%m/%d")
+        write_bars(bars.where(F.col("date") == F.lit(day)).drop("date"), f"{out}/bars/{folder}")
+        of_day = values.where(F.col("date") == F.lit(day)).select("user_id", "total_value")
+        of_day.write.mode("overwrite").parquet(f"{out}/values/{folder}")
+        return f"{out}/values/{folder}"
+
+    with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
+        written = list(pool.map(publish, days))
+    folder = F.regexp_extract("_metadata.file_path", "([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]*$", 1)
+    return spark.read.parquet(*written).select(F.to_date(folder, "yyyy/MM/dd").alias("date"), "user_id", "total_value")
+
+
+def read_positions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Positions from a Parquet table, or (``json``) from the extract that ``positions_for_date`` writes."""
+    return spark.read.schema(schemas.POSITION).format(fmt).load(path)
+
+
+def read_ticks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Ticks from a Parquet table, or from ``avro`` files without trade ids."""
+    return files.read_avro(spark, path, schemas.TICK) if fmt == "avro" else spark.read.parquet(path)
 
 
 def bars_from_avro(spark: SparkSession, avro_path: str, out: str) -> DataFrame:
@@ -97,7 +113,7 @@ def bars_from_avro(spark: SparkSession, avro_path: str, out: str) -> DataFrame:
     """
     session.prepare(spark)
     ticks = files.read_avro(spark, avro_path, schemas.TICK)
-    write_bars(M.ohlcv(ticks, order=("time", "price")), out)
+    write_bars(M.ohlcv(ticks), out)
     return read_bars(spark, out)
 
 
@@ -142,11 +158,10 @@ def positions_for_date(spark: SparkSession, data_dir: str, run_date: str = RUN_D
     """Extract one run date's positions (the filter is pushed into the scan) and write them
     as JSON lines under the date's ``yyyy/MM/dd`` folder."""
     positions, _ = _tables(spark, data_dir)
-    extract = M.positions_between(positions, run_date, run_date).withColumn("folder", date_folder(run_date))
     out = session.run_dir(spark, "positions_for_date")
     folder = spark.range(1).select(date_folder(run_date)).first()[0]
-    extract.drop("folder").write.mode("overwrite").json(f"{out}/{folder}")
-    return extract
+    M.positions_between(positions, run_date, run_date).write.mode("overwrite").json(f"{out}/{folder}")
+    return read_positions(spark, f"{out}/{folder}", "json").withColumn("folder", F.lit(folder))
 
 
 def date_readiness(spark: SparkSession, data_dir: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
@@ -174,10 +189,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--date", required=True)
     parser.add_argument("--positions", required=True)
     parser.add_argument("--ticks", required=True)
+    parser.add_argument("--positions-format", choices=["parquet", "json"], default="parquet")
+    parser.add_argument("--ticks-format", choices=["parquet", "avro"], default="parquet")
     parser.add_argument("--output", required=True)
     args = parser.parse_args(argv)
     spark = session.prepare(SparkSession.builder.appName("daily_portfolio").getOrCreate())
-    values = run_daily(spark, spark.read.parquet(args.positions), spark.read.parquet(args.ticks), args.date, args.output)
+    positions = read_positions(spark, args.positions, args.positions_format)
+    values = run_daily(spark, positions, read_ticks(spark, args.ticks, args.ticks_format), args.date, args.output)
     if values is None:
         print(f"no positions on {args.date}; skipped")
 

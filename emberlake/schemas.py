@@ -71,6 +71,16 @@ TICK = T.StructType(
     ]
 )
 
+# End-of-day holdings.
+POSITION = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("position", T.FloatType()),
+        T.StructField("last_updated", T.DateType()),
+    ]
+)
+
 # Message-log records in the schema of Spark's Kafka source.
 LOG_RECORD = T.StructType(
     [

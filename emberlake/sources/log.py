@@ -1,7 +1,7 @@
 """Message-log topics: a Kafka topic when broker options are given, else a stored log.
 
-A stored log is a Parquet table in the Kafka record schema (key, value, topic,
-partition, offset, timestamp, timestampType).  Records are assigned to topic
+A stored log is a Parquet table with the columns of Kafka's records (key, value,
+topic, partition, timestamp, timestampType).  Records are assigned to topic
 partitions by a hash of the key, so records with one key share a partition, as
 Kafka's default partitioner does; records without a key are spread by a hash
 of their value.
@@ -9,7 +9,7 @@ of their value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake import schemas
@@ -33,10 +33,9 @@ def write_topic(
     """Write ``key``/``value`` records (and ``timestamp`` when present) to a topic, each once.
 
     With ``kafka_options`` the records go to Kafka through Spark's Kafka sink.
-    Otherwise the stored log at ``target`` is replaced: offsets count from 0
-    in each topic partition, so a rerun of the same write yields the same log
-    rather than a second copy.  Each topic partition is one ordered sequence,
-    so numbering it is one task per topic partition, as in a broker.
+    Otherwise the stored log at ``target`` is replaced, so a rerun leaves no
+    second copy.  Its records have no offsets, which only a broker assigns, so
+    every task writes its own records and nothing is shuffled.
     """
     if kafka_options:
         writer = records.select("key", "value").write.format("kafka").option("topic", topic)
@@ -50,11 +49,9 @@ def write_topic(
         "key", "value", F.lit(topic).alias("topic"), topic_partition(num_partitions).alias("partition"),
         ts.cast("timestamp").alias("timestamp"), F.lit(0 if has_ts else 1).alias("timestampType"),
     )
-    order = Window.partitionBy("partition").orderBy("timestamp", "key", "value")
-    log = log.withColumn("offset", F.row_number().over(order) - 1)
-    log.select(*[f.name for f in schemas.LOG_RECORD.fields]).write.mode("overwrite").parquet(target)
+    log.write.mode("overwrite").parquet(target)
 
 
 def read_topic(spark: SparkSession, target: str) -> DataFrame:
-    """A stored log read back as a table in the Kafka record schema."""
+    """A stored log read back as a table in the Kafka record schema; offsets that it lacks are null."""
     return spark.read.schema(schemas.LOG_RECORD).parquet(target)

@@ -9,17 +9,17 @@ from emberlake.operators import events as ops
 GOOD = '"event_id": "e{n}", "event_type": "{t}", "timestamp": "2024-03-05 10:00:00", "user_id": {u}'
 # Made-up raw lines for the test, including dirty ones.
 ATTRIBUTES = [
-    '{"revenue": 123.0, "transaction_id": "3124wfdb6332asdc1332"}',
-    '{"creative_id": 1, "view_time": 13, "is_click": false}',
-    '{"play_time": 239}',
+    '{"revenue": 48.0, "receipt": "T-77"}',
+    '{"advert": 4, "seconds": 21, "clicked": true}',
+    '{"minutes": 12}',
     "[]",
-    '["sso", "2fa"]',
+    '["left", "right"]',
     "{}",
     '{"n": "12"}',
     '{"x": 1e3}',
     '{"score.bonus": 7.7, "Level": 3}',
     '{"a": 1, "b": 2, "a": 5}',
-    '{"big": 4000002568}',
+    '{"big": 3000000000}',
     '{"r": null}',
     '{"reward": {"item": "cape"}}',
     '{"neg": -2147483648, "f": 0.5}',
@@ -85,11 +85,11 @@ def test_typed_attributes_match_python(lines):
 def test_golden_attribute_slots(lines):
     got = {r.line_no: r.attributes for r in ops.typed_event_attributes(lines).collect()}
     purchase = got[1]
-    assert [s.key for s in purchase] == ["revenue", "transaction_id"]
-    assert purchase[0].float_value == pytest.approx(123.0) and purchase[0].int_value is None
-    assert purchase[1].string_value == "3124wfdb6332asdc1332"
+    assert [s.key for s in purchase] == ["revenue", "receipt"]
+    assert purchase[0].float_value == 48.0 and purchase[0].int_value is None
+    assert purchase[1].string_value == "T-77"
     view = got[2]
-    assert [(s.key, s.int_value, s.bool_value) for s in view] == [("creative_id", 1, None), ("view_time", 13, None), ("is_click", None, False)]
+    assert [(s.key, s.int_value, s.bool_value) for s in view] == [("advert", 4, None), ("seconds", 21, None), ("clicked", None, True)]
     assert got[4] == [] and got[5] == [] and got[6] == []
     assert [(s.key, s.int_value) for s in got[10]] == [("a", 5), ("b", 2)]
 
@@ -126,7 +126,7 @@ def test_landed_paths(spark):
 
     from emberlake.functions import events as E
 
-    rows = [("./data/2018-01-01/hello.json",), ("../../../data/2023-09-10/different_name.json",), ("data/unsorted/x.json",)]
+    rows = [("data/2024-02-29/events-8.json",), ("/srv/in/data/2024-11-03/late batch.json",), ("data/unsorted/x.json",)]
     df = spark.createDataFrame(rows, "src_path string")
-    got = [r[0] for r in df.select(E.landed_path(F.col("src_path"), "mmo-zone")).collect()]
-    assert got == ["mmo-zone/2018/01/01/hello.json", "mmo-zone/2023/09/10/different_name.json", None]
+    got = [r[0] for r in df.select(E.landed_path(F.col("src_path"), "zone")).collect()]
+    assert got == ["zone/2024/02/29/events-8.json", "zone/2024/11/03/late batch.json", None]

@@ -1,4 +1,4 @@
-"""Bars and portfolio values on the golden ticks and positions, plus ordering laws."""
+"""Bars and portfolio values of a few ticks and positions, worked out by hand."""
 
 import datetime as dt
 
@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import markets as M
 
-T0 = 1698710400000  # 2023-10-31 00:00:00 UTC
+T0 = 1709510400000  # 2024-03-04 00:00:00 UTC
+# Made-up ticks: (symbol, price, quantity, time, trade id).
 TICKS = [
-    ("ETH", 10.0, 10.0, T0, 1), ("BTC", 10000.0, 1.0, T0, 2),
-    ("ETH", 9.9, 10.0, T0 + 600_000, 3), ("BTC", 99999.0, 1.0, T0 + 600_000, 4),
-    ("ETH", 20.0, 10.0, T0 + 3_000_000, 5), ("BTC", 9999.9, 1.0, T0 + 3_000_000, 6),
-    ("ETH", 11.0, 10.0, T0 + 3_599_000, 7), ("BTC", 1100.0, 10.0, T0 + 3_599_000, 8),
-    ("BTC", 1000.0, 10.0, T0 + 3_600_000, 9),
+    ("KRON", 5.0, 2.0, T0, 1), ("VELA", 300.0, 0.5, T0, 2),
+    ("VELA", 310.0, 0.5, T0 + 900_000, 3), ("KRON", 4.0, 1.0, T0 + 900_000, 4),
+    ("KRON", 8.0, 1.0, T0 + 1_800_000, 5), ("KRON", 6.0, 4.0, T0 + 3_599_999, 6),
+    ("KRON", 7.0, 1.0, T0 + 3_599_999, 7), ("VELA", 290.0, 2.0, T0 + 3_599_999, 8),
+    ("VELA", 250.0, 1.0, T0 + 3_600_000, 9),
 ]
 
 
@@ -23,14 +24,25 @@ def ticks(spark):
     return spark.createDataFrame(rows, "symbol string, price float, qty float, base_qty float, time bigint, trade_id bigint")
 
 
-def test_golden_hourly_bars(ticks):
-    bars = {(r.time, r.symbol): r for r in M.ohlcv(ticks).collect()}
-    h0, h1 = dt.datetime(2023, 10, 31, 0, 0), dt.datetime(2023, 10, 31, 1, 0)
-    eth, btc, btc1 = bars[(h0, "ETH")], bars[(h0, "BTC")], bars[(h1, "BTC")]
-    assert (eth.open, eth.high, eth.low, eth.close, eth.volume) == pytest.approx((10.0, 20.0, 9.9, 11.0, 40.0), rel=1e-6)
-    assert (btc.open, btc.high, btc.low, btc.close, btc.volume) == pytest.approx((10000.0, 99999.0, 1100.0, 1100.0, 13.0), rel=1e-6)
-    assert (btc1.open, btc1.close, btc1.volume) == pytest.approx((1000.0, 1000.0, 10.0))
-    assert len(bars) == 3
+def test_hourly_bars(ticks):
+    bars = {(r.time, r.symbol): tuple(r)[2:] for r in M.ohlcv(ticks).collect()}
+    first, second = dt.datetime(2024, 3, 4, 0), dt.datetime(2024, 3, 4, 1)
+    assert bars == {
+        (first, "KRON"): (5.0, 8.0, 4.0, 7.0, 9.0),  # of two ticks at one time, the later trade closes
+        (first, "VELA"): (300.0, 310.0, 290.0, 290.0, 3.0),
+        (second, "VELA"): (250.0, 250.0, 250.0, 250.0, 1.0),
+    }
+
+
+def test_bars_of_a_feed_without_trade_ids(ticks):
+    closes = {r.symbol: r.close for r in M.latest_close(ticks.drop("trade_id")).collect()}
+    assert closes == {"KRON": 7.0, "VELA": 250.0}
+
+
+def test_ticks_are_combined_before_any_sort(ticks):
+    for bars in (M.ohlcv(ticks), M.latest_close(ticks), M.day_closes(ticks)):
+        plan = bars._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "Sort" not in plan
 
 
 def test_bars_do_not_depend_on_row_order(ticks):
@@ -39,26 +51,19 @@ def test_bars_do_not_depend_on_row_order(ticks):
     assert a == b
 
 
-def test_golden_portfolio(spark, ticks):
-    positions = spark.createDataFrame(
-        [(1, "ETH", 1.3, dt.date(2023, 10, 31)), (1, "BTC", 0.01, dt.date(2023, 10, 31)), (1, "USDT", 20.0, dt.date(2023, 10, 31)),
-         (2, "ETH", 1.0, dt.date(2023, 10, 31)), (2, "USDT", 100.0, dt.date(2023, 10, 31)),
-         (3, "GHOSTX", 5.0, dt.date(2023, 10, 31))],
-        "user_id bigint, symbol string, position float, last_updated date",
-    )
-    hour0 = ticks.where(F.col("time") < T0 + 3_600_000)
-    got = {r.user_id: r.total_value for r in M.daily_portfolio(positions, hour0, "2023-10-31").collect()}
-    assert round(got[1], 2) == 45.30 and round(got[2], 2) == 111.00
-    assert got[3] is None
-    # With the 01:00 tick, BTC's last close of the day is 1000.
-    got_all = {r.user_id: r.total_value for r in M.daily_portfolio(positions, ticks, "2023-10-31").collect()}
-    assert round(got_all[1], 2) == round(1.3 * 11 + 0.01 * 1000 + 20, 2)
+def test_portfolio_values(spark, ticks):
+    day = dt.date(2024, 3, 4)
+    held = [(1, "KRON", 1.5), (1, "VELA", 0.5), (1, "USDT", 20.0), (2, "KRON", 2.0), (2, "USDT", 100.0), (3, "GHOSTX", 5.0)]
+    positions = spark.createDataFrame([(*h, day) for h in held], "user_id bigint, symbol string, position float, last_updated date")
+    first_hour = ticks.where(F.col("time") < T0 + 3_600_000)
+    for priced, first_user in ((first_hour, 10.5 + 145 + 20), (ticks, 10.5 + 125 + 20)):
+        found = {r.user_id: r.total_value for r in M.daily_portfolio(positions, priced, "2024-03-04").collect()}
+        assert found == {1: first_user, 2: 114.0, 3: None}
 
 
 def test_latest_close_is_latest_bar_close(ticks):
-    lc = {r.symbol: (r.time, r.close) for r in M.latest_close(ticks).collect()}
-    assert lc["BTC"] == (dt.datetime(2023, 10, 31, 1, 0), pytest.approx(1000.0))
-    assert lc["ETH"] == (dt.datetime(2023, 10, 31, 0, 0), pytest.approx(11.0))
+    found = {r.symbol: (r.time, r.close) for r in M.latest_close(ticks).collect()}
+    assert found == {"VELA": (dt.datetime(2024, 3, 4, 1), 250.0), "KRON": (dt.datetime(2024, 3, 4, 0), 7.0)}
 
 
 def test_quantiles_single_tick(spark):

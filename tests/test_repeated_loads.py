@@ -130,3 +130,32 @@ def test_backfill_returns_the_dates_asked_for(spark, tmp_path):
     for start, end, values in asked:
         found = portfolio.run_backfill(spark, positions, ticks, start, end, str(tmp_path / "out")).collect()
         assert [float(r["total_value"]) for r in found] == values
+
+
+def test_daily_job_and_backfill_share_their_folders(spark, tmp_path):
+    day, noon = dt.date(2024, 3, 4), 1709553600000
+    ticks = spark.createDataFrame([("KRON", 2.0, 1.0, 2.0, noon, 1)], "symbol string, price float, qty float, base_qty float, time long, trade_id long")
+    out = str(tmp_path / "out")
+    for held, job in ((3.0, "backfill"), (4.0, "daily"), (5.0, "backfill")):
+        positions = spark.createDataFrame([(1, "KRON", held, day)], "user_id long, symbol string, position float, last_updated date")
+        if job == "daily":
+            portfolio.run_daily(spark, positions, ticks, "2024-03-04", out)
+        else:
+            portfolio.run_backfill(spark, positions, ticks, "2024-03-03", "2024-03-05", out)
+        values = spark.read.parquet(f"{out}/values/2024/03/04").collect()
+        assert [tuple(v) for v in values] == [(1, 2 * held)]
+        assert portfolio.read_bars(spark, f"{out}/bars/2024/03/04").count() == 1
+
+
+def test_gold_loads_from_bronze_and_from_raw_files(spark, tmp_path):
+    body = [event("a", "2024-03-04"), "broken", event("b", "2024-03-05")]
+    lake.land_bronze(lines(spark, {"data/2024-03-05/events 1.json": body}), str(tmp_path / "bronze"))
+    raw = tmp_path / "raw/data/2024-03-05"
+    raw.mkdir(parents=True)
+    (raw / "events-1.json").write_text("\n".join(body))
+    for name, read in (("bronze", lake.read_landed), ("raw", lake.read_event_files)):
+        found = read(spark, str(tmp_path / name))
+        assert "data/2024-03-05/events" in found.first()["src_path"]
+        lake.load_events_to_gold(found, str(tmp_path / f"{name}-gold"), str(tmp_path / f"{name}-bad"))
+        assert sorted(r["event_id"] for r in lake.read_gold(spark, str(tmp_path / f"{name}-gold")).collect()) == ["a", "b"]
+        assert [r["line"] for r in spark.read.parquet(str(tmp_path / f"{name}-bad")).collect()] == ["broken"]
