@@ -140,7 +140,7 @@ def links_in(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np
         part[row[a:b], column[a:b] - start] = 1
         overlap += part @ part.T
     total = sizes[open_rows][:, None] + sizes[open_rows][None, :]
-    linked = overlap * (100 + percent) >= percent * total
+    linked = overlap.astype(np.int64) * (100 + percent) >= percent * total  # exact for very long texts too
     np.fill_diagonal(linked, True)
     label = np.arange(len(open_rows))
     while True:
