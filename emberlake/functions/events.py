@@ -4,8 +4,8 @@ A raw line is parsed once into a VARIANT column (``try_parse_json``), and every
 test below reads that column, so the JSON text is scanned by the JVM once per
 row and no Python runs.  JSON types are taken from ``schema_of_variant``:
 
-* an integer literal is ``BIGINT`` when it fits 64 bits and ``DECIMAL(p,0)``
-  with ``p >= 19`` beyond that;
+* an integer literal is ``BIGINT`` when it fits 64 bits, and ``DECIMAL(p,0)``
+  with ``p >= 19`` or ``DOUBLE`` beyond that;
 * any other number is ``DECIMAL`` (``123.0`` reports ``DECIMAL(3,0)``) or
   ``DOUBLE`` (``1e3``);
 * ``STRING``, ``BOOLEAN``, ``VOID`` (JSON null), ``OBJECT<...>``, ``ARRAY<...>``.
@@ -129,14 +129,20 @@ def usable_events(df: DataFrame, line: str = "line") -> DataFrame:
 
 _ATTR_KIND = "coalesce(schema_of_variant(_v:event_attribute), '')"
 
-def value_type_sql(value_sql: str) -> str:
+def value_type_sql(value_sql: str, literal_sql: str) -> str:
     """SQL for the JSON type of a VARIANT value: 'integer' (a number literal with
-    no fraction or exponent), 'number', 'string', 'boolean', 'null', 'object' or 'array'."""
+    no fraction or exponent), 'number', 'string', 'boolean', 'null', 'object' or 'array'.
+
+    A VARIANT keeps no difference between huge integers and huge numbers with a
+    fraction or exponent, so only for these is ``literal_sql``, the value's own
+    JSON text, looked at.
+    """
     t = f"schema_of_variant({value_sql})"
+    huge = f"({t} RLIKE '^DECIMAL[(](19|[2-9][0-9]),0[)]$' OR {t} = 'DOUBLE' AND abs(variant_get({value_sql}, '$', 'double')) >= 1e18)"
     return (
         "CASE "
         f"WHEN {t} = 'BIGINT' THEN 'integer' "
-        f"WHEN {t} RLIKE '^DECIMAL[(](19|[2-9][0-9]),0[)]$' THEN 'integer' "
+        f"WHEN {huge} THEN if({literal_sql} RLIKE '^-?[0-9]+$', 'integer', 'number') "
         f"WHEN startswith({t}, 'DECIMAL') OR {t} IN ('DOUBLE', 'FLOAT') THEN 'number' "
         f"WHEN {t} = 'STRING' THEN 'string' "
         f"WHEN {t} = 'BOOLEAN' THEN 'boolean' "
@@ -171,8 +177,10 @@ def with_attribute_columns(df: DataFrame, line: str = "line") -> DataFrame:
         ),
     )
     # One entry per distinct key: its last value and that value's JSON type, typed once.
+    texts = f"map_entries(from_json(get_json_object({line}, '$.event_attribute'), 'map<string,string>'))"
+    literal = f"element_at(filter({texts}, e -> e.key = k), -1).value"
     entries = F.expr(
-        f"transform(_ak, k -> named_struct('k', k, 'v', _am[k], 't', {value_type_sql('_am[k]')}))"
+        f"transform(_ak, k -> named_struct('k', k, 'v', _am[k], 't', {value_type_sql('_am[k]', literal)}))"
     )
     return with_columns_once(df, _ae=entries)
 
@@ -183,38 +191,50 @@ def attribute_entries(line: str = "line") -> Column:
     return F.expr("transform(_ae, e -> named_struct('attr_key', e.k, 'value_type', e.t))")
 
 
-def typed_attributes(line: str = "line") -> Column:
+def _slots(int_type: str, float_type: str) -> str:
+    """SQL for one struct per attribute entry, its value in the slot of its JSON type."""
+    return (
+        "transform(_ae, e -> named_struct("
+        "'key', e.k, "
+        f"'int_value', CASE WHEN e.t = 'integer' THEN try_variant_get(e.v, '$', '{int_type}') END, "
+        f"'float_value', CASE WHEN e.t = 'number' THEN CAST(variant_get(e.v, '$', 'double') AS {float_type}) END, "
+        "'string_value', CASE WHEN e.t = 'string' THEN variant_get(e.v, '$', 'string') END, "
+        "'bool_value', CASE WHEN e.t = 'boolean' THEN variant_get(e.v, '$', 'boolean') END))"
+    )
+
+
+def typed_attributes(line: str = "line", int_type: str = "int", float_type: str = "float") -> Column:
     """The attribute as an ordered list of typed slots (needs ``with_attribute_columns``).
 
     ``[]`` for any list and for ``{}``; for an object one struct per key in
-    source order with exactly one of ``int_value`` (integer literal within 32
-    bits), ``float_value`` (any other number), ``string_value`` or
+    source order with exactly one of ``int_value`` (integer literal within
+    ``int_type``), ``float_value`` (any other number), ``string_value`` or
     ``bool_value`` set.  Null when the attribute is absent, a scalar, JSON
     null, or an object holding a null, a nested object or list, or an
-    integer beyond 32 bits.
+    integer beyond ``int_type``.  Gold slots have 32 bits; ``bigint`` and
+    ``double`` give slots of 64.
     """
-    slot = (
-        "named_struct("
-        "'key', e.k, "
-        "'int_value', CASE WHEN e.t = 'integer' THEN try_variant_get(e.v, '$', 'int') END, "
-        "'float_value', CASE WHEN e.t = 'number' THEN CAST(variant_get(e.v, '$', 'double') AS float) END, "
-        "'string_value', CASE WHEN e.t = 'string' THEN variant_get(e.v, '$', 'string') END, "
-        "'bool_value', CASE WHEN e.t = 'boolean' THEN variant_get(e.v, '$', 'boolean') END)"
-    )
-    # Accepted values: strings, booleans, non-integer numbers, integers within 32 bits.
-    ok = "(e.t IN ('string', 'boolean', 'number') OR (e.t = 'integer' AND try_variant_get(e.v, '$', 'int') IS NOT NULL))"
+    # Accepted values: strings, booleans, non-integer numbers, integers that fit.
+    ok = f"(e.t IN ('string', 'boolean', 'number') OR (e.t = 'integer' AND try_variant_get(e.v, '$', '{int_type}') IS NOT NULL))"
     body = (
         "CASE "
         f"WHEN startswith({_ATTR_KIND}, 'ARRAY') THEN array() "
         f"WHEN startswith({_ATTR_KIND}, 'OBJECT') AND forall(_ae, e -> {ok}) "
-        f"THEN transform(_ae, e -> {slot}) "
+        f"THEN {_slots(int_type, float_type)} "
         "END"
     )
     return F.expr(body).cast(
-        "array<struct<key:string,int_value:int,float_value:float,string_value:string,bool_value:boolean>>"
+        f"array<struct<key:string,int_value:{int_type},float_value:{float_type},string_value:string,bool_value:boolean>>"
     )
 
 
+def number_slots() -> Column:
+    """The object attribute's numbers in 64-bit slots, whatever its other keys hold
+    (needs ``with_attribute_columns``); numbers beyond 64 bits are left out."""
+    largest = "1.7976931348623157E308D"
+    return F.expr(f"filter({_slots('bigint', 'double')}, s -> s.int_value IS NOT NULL OR abs(s.float_value) <= {largest})")
+
+
 def quarantine_reason(line: str = "line") -> Column:
     """First reason a raw line fails the gold load, or null for a good line.
 

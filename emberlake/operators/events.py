@@ -8,7 +8,7 @@ reduced to one partial row per task before it reaches a reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions import events as E
@@ -100,6 +100,56 @@ def attribute_key_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def attribute_number_summary(lines: DataFrame) -> DataFrame:
+    """Count, integer count, range and mean of each attribute key's numbers per event type.
+
+    Numbers are read in 64 bits, so those too large for the gold table count
+    too, and an object's other values don't keep its numbers out.
+    """
+    ev = E.with_attribute_columns(E.usable_events(lines))
+    slots = ev.select(F.col("ev_event_type").alias("event_type"), F.explode(E.number_slots()).alias("s"))
+    value = F.coalesce(F.col("s.int_value").cast("double"), "s.float_value")
+    return slots.groupBy("event_type", F.col("s.key").alias("attr_key")).agg(
+        F.count(F.lit(1)).alias("numbers"),
+        F.count("s.int_value").alias("integers"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.avg(value).alias("avg_value"),
+    )
+
+
+def unique_events(lines: DataFrame) -> DataFrame:
+    """One row per event id: the delivery with the least (src_path, line_no), with
+    the number of deliveries and of their distinct texts.
+
+    Equal lines are combined first, so each text is parsed and shuffled once
+    however often it was sent.
+    """
+    texts = lines.groupBy("line").agg(F.min(F.struct("src_path", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
+    kept = F.struct("first", F.col("ev_event_type").alias("event_type"), F.col("ev_time").alias("timestamp"), F.col("ev_user_id").alias("user_id"))
+    ids = E.usable_events(texts).groupBy(F.col("ev_event_id").alias("event_id")).agg(
+        F.min(kept).alias("kept"), F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("versions")
+    )
+    return ids.select(
+        "event_id", "kept.event_type", "kept.timestamp", "kept.user_id", "kept.first.src_path", "kept.first.line_no", "deliveries", "versions"
+    )
+
+
+def player_retention(lines: DataFrame) -> DataFrame:
+    """Players first seen on each date, and how many of them are active on each later day.
+
+    Events are reduced to one row per player and date before the window, which
+    therefore holds no more rows of a player than there are dates.
+    """
+    active = E.usable_events(lines).select(F.col("ev_user_id").alias("user_id"), F.to_date("ev_time").alias("date")).distinct()
+    first = F.min("date").over(Window.partitionBy("user_id"))
+    days = active.select(first.alias("first_date"), "date").groupBy("first_date", F.datediff("date", "first_date").alias("day_number"))
+    group = Window.partitionBy("first_date")
+    return days.agg(F.count(F.lit(1)).alias("players")).select(
+        "first_date", "day_number", "players", F.max(F.when(F.col("day_number") == 0, F.col("players"))).over(group).alias("new_players")
+    )
+
+
 def normalized_country(country):
     """Country trimmed and lower-cased; null when missing or empty."""
     c = F.lower(F.trim(country))

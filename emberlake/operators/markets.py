@@ -150,6 +150,41 @@ def portfolio_backfill(positions: DataFrame, ticks: DataFrame, start: str, end:
     )
 
 
+def _carried(dated: DataFrame, keys: list[str], start: str, end: str, known: str) -> DataFrame:
+    """Rows of ``dated`` (one per ``keys`` and ``known`` date) repeated as ``date`` for each
+    date of the range on which they are the latest of their keys."""
+    following = F.lead(known).over(Window.partitionBy(*keys).orderBy(known))
+    first = F.greatest(F.col(known), F.lit(start).cast("date"))
+    last = F.least(F.coalesce(F.date_sub("_next", 1), F.lit(end).cast("date")), F.lit(end).cast("date"))
+    held = dated.withColumn("_next", following).where(first <= last)
+    return held.withColumn("date", F.explode(F.sequence(first, last))).drop("_next")
+
+
+def portfolio_as_of(positions: DataFrame, ticks: DataFrame, start: str, end: str, quote: str = QUOTE) -> DataFrame:
+    """Each user's portfolio value on every date from their first position on, by the
+    last known holdings and prices.
+
+    A user's holdings are the rows of their latest ``last_updated`` up to the
+    date, a price is that of the symbol's latest tick up to the end of the
+    date.  Windows run over one row per (user, date) and (symbol, date).
+    """
+    held = positions.where(F.col("last_updated") <= F.lit(end).cast("date")).groupBy("user_id", "last_updated", "symbol").agg(
+        F.sum(F.col("position").cast("double")).alias("position")
+    )
+    updates = held.select("user_id", F.col("last_updated").alias("positions_date")).distinct()
+    dates = _carried(updates, ["user_id"], start, end, "positions_date")
+    _, after = day_bounds_ms(end)
+    closes = day_closes(ticks.where(F.col("time") < after)).withColumnRenamed("date", "tick_date")
+    prices = _carried(closes, ["symbol"], start, end, "tick_date").select("date", "symbol", F.col("close").cast("double").alias("close"))
+    worth = F.when(F.col("symbol") == quote, F.col("position")).otherwise(F.col("position") * F.col("close"))
+    return (
+        dates.join(held.withColumnRenamed("last_updated", "positions_date"), ["user_id", "positions_date"])
+        .join(prices, ["date", "symbol"], "left")
+        .groupBy("date", "user_id", "positions_date")
+        .agg(F.sum(worth).alias("total_value"))
+    )
+
+
 def portfolio_change(totals: DataFrame) -> DataFrame:
     """Each user's total next to the previous valued date's total and the change.
 

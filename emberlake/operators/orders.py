@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions import orders as O
+from emberlake.functions.events import parse_lines
 from emberlake.operators.sketches import approx_distinct
 
 SESSION_GAP = "10 minutes"
@@ -97,7 +98,7 @@ def session_totals(labelled: DataFrame) -> DataFrame:
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Producer-input lines that are JSON objects, with order id and event time."""
-    parsed = feed.withColumn("_v", F.try_parse_json(F.col("line")))
+    parsed = parse_lines(feed)
     parsed = parsed.where(F.expr("coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false)"))
     order_id = F.expr("CASE WHEN schema_of_variant(_v:order_id) = 'STRING' THEN variant_get(_v:order_id, '$', 'string') END")
     return parsed.select("src_file", "line_no", "line", "_v", order_id.alias("order_id"), O.event_time_from_variant().alias("event_time"))
@@ -115,7 +116,7 @@ def encode_records(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     every field kept) and ``timestamp`` (the event time); rejected lines carry
     the reason they were set aside.
     """
-    parsed = feed.withColumn("_v", F.try_parse_json(F.col("line")))
+    parsed = parse_lines(feed)
     is_obj = F.expr("coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false)")
     ev = O.event_time_from_variant()
     key = F.expr("CASE WHEN schema_of_variant(_v:key) = 'STRING' THEN variant_get(_v:key, '$', 'string') END")

@@ -41,6 +41,21 @@ def attribute_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.attribute_key_profile(_lines(spark, data_dir))
 
 
+def attribute_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range and mean of the numeric event attributes per event type and key."""
+    return ops.attribute_number_summary(_lines(spark, data_dir))
+
+
+def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and re-sent events reduced to one row per event id."""
+    return ops.unique_events(_lines(spark, data_dir))
+
+
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players first seen on a date are active again on each later day."""
+    return ops.player_retention(_lines(spark, data_dir))
+
+
 def player_activity_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.player_activity_by_country(_lines(spark, data_dir), read_table(spark, data_dir, "players"))
 

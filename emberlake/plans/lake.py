@@ -29,29 +29,34 @@ LINEAGE = ["src_path", "line_no"]
 DATED_FOLDER = r"(?:^|/)data/([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
-def _write_dated(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by year/month/day, replacing only the dates present.
+def _write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Write Parquet partitioned by date columns, replacing only the dates present.
 
     The rebalance hint spreads a hot date over several tasks (adaptive
     execution splits skewed partitions) instead of funnelling it into one file.
     """
     (
-        df.hint("rebalance", *schemas.GOLD_PARTITIONS)
-        .write.mode(mode)
+        df.hint("rebalance", *partitions)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*schemas.GOLD_PARTITIONS)
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
 
-def load_events_to_gold(lines: DataFrame, gold_path: str, quarantine_path: str) -> None:
+def _write_dated(df: DataFrame, path: str) -> None:
+    _write_partitions(df, path, schemas.GOLD_PARTITIONS)
+
+
+def load_events_to_gold(lines: DataFrame, gold_path: str, quarantine_path: str, lineage: tuple[str, ...] = ()) -> None:
     """Type raw lines into gold and set bad lines aside with their reason.
 
     Only the event dates present in ``lines`` are replaced, so a rerun over the
-    same input adds nothing and other dates stay untouched.
+    same input adds nothing and other dates stay untouched.  ``lineage`` names
+    columns of the lines that gold keeps.
     """
     parsed = ops.with_gold_columns(lines)
-    _write_dated(ops.gold_rows(parsed), gold_path)
+    _write_dated(ops.gold_rows(parsed, extra=lineage), gold_path)
     (
         ops.quarantined_rows(parsed)
         .withColumn("landed", folder_landing_date(F.col("src_path")))
@@ -62,10 +67,10 @@ def load_events_to_gold(lines: DataFrame, gold_path: str, quarantine_path: str)
     )
 
 
-def gold_exists(spark: SparkSession, gold_path: str) -> bool:
-    """Whether gold was ever written.  Any other trouble with reading it is raised."""
+def dataset_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the dataset was ever written.  Any other trouble with reading it is raised."""
     try:
-        read_gold(spark, gold_path)
+        spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
@@ -147,34 +152,51 @@ def _gold_rows_with_lineage(lines: DataFrame) -> DataFrame:
     return ops.gold_rows(ops.with_gold_columns(lines), extra=LINEAGE)
 
 
-def merge_landing_day(spark: SparkSession, lines: DataFrame, gold_path: str, landing_day: str) -> None:
-    """Merge the files landed on ``landing_day`` into the incremental gold table.
+def merge_files(spark: SparkSession, new: DataFrame, files: DataFrame, path: str, partitions: list[str]) -> None:
+    """Put the rows ``new`` of ``files`` (``src_path``) in place of what the dataset held of these files.
 
-    The day's good lines go to their own event dates.  Every date that they
-    touch, or that holds rows of an earlier load of the same files, is rebuilt as its existing rows minus any earlier
-    load of the same files plus the new rows, so late events join older dates,
-    no earlier row is lost, and running the same day again changes nothing.
-    A date left without rows is replaced by an empty file.
+    Every partition that the new rows touch, or that holds rows of an earlier
+    load of the same files, is rebuilt as its other rows plus the new ones.  So
+    no row of another file is lost, and loading the same files again changes
+    nothing.  A partition left without rows is replaced by an empty file.
     The rebuilt partitions are checkpointed to the shared folder before they
     replace the old ones, cutting the read-then-overwrite cycle.
     """
-    day_lines = lines.where(folder_landing_date(F.col("src_path")) == F.lit(landing_day).cast("date"))
-    new = _gold_rows_with_lineage(day_lines)
     session.shared_dir(spark)
-    if not gold_exists(spark, gold_path):
-        _write_dated(new, gold_path)
+    if not dataset_exists(spark, path):
+        _write_partitions(new, path, partitions)
         return
-    existing = read_gold(spark, gold_path)
-    day_files = day_lines.select("src_path").distinct()
-    replaced = existing.join(day_files, "src_path", "left_semi").select(*schemas.GOLD_PARTITIONS)
-    touched = new.select(*schemas.GOLD_PARTITIONS).union(replaced).distinct()
-    kept = existing.join(touched, schemas.GOLD_PARTITIONS, "left_semi").join(day_files, "src_path", "left_anti")
+    existing = spark.read.parquet(path)
+    replaced = existing.join(files, "src_path", "left_semi").select(*partitions)
+    touched = new.select(*partitions).union(replaced).distinct()
+    kept = existing.join(touched, partitions, "left_semi").join(files, "src_path", "left_anti")
     merged = kept.select(*new.columns).unionByName(new).checkpoint(eager=True)
-    emptied = touched.join(merged.select(*schemas.GOLD_PARTITIONS).distinct(), schemas.GOLD_PARTITIONS, "left_anti").collect()
-    _write_dated(merged, gold_path)
+    emptied = touched.join(merged.select(*partitions).distinct(), partitions, "left_anti").collect()
+    _write_partitions(merged, path, partitions)
     for date in emptied:  # at most one per calendar date
-        folder = "/".join(f"{name}={date[name]}" for name in schemas.GOLD_PARTITIONS)
-        merged.drop(*schemas.GOLD_PARTITIONS).limit(0).write.mode("overwrite").parquet(f"{gold_path}/{folder}")
+        folder = "/".join(f"{name}={date[name]}" for name in partitions)
+        merged.drop(*partitions).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def merge_landing_day(spark: SparkSession, lines: DataFrame, gold_path: str, landing_day: str) -> None:
+    """Merge the files landed on ``landing_day`` into the incremental gold table,
+    each good line into its own event date."""
+    day_lines = lines.where(folder_landing_date(F.col("src_path")) == F.lit(landing_day).cast("date"))
+    merge_files(spark, _gold_rows_with_lineage(day_lines), day_lines.select("src_path").distinct(), gold_path, schemas.GOLD_PARTITIONS)
+
+
+def add_event_files(spark: SparkSession, lines: DataFrame, out: str) -> None:
+    """Add the lines of dated files to the lake: bronze, gold and quarantine below ``out``.
+
+    Files already in the lake stay; adding a file again replaces it.  Gold keeps
+    each event's file and line number.
+    """
+    dated = lines.where(E.landing_date(F.col("src_path")).isNotNull())
+    land_bronze(dated, f"{out}/bronze")
+    files, parsed = dated.select("src_path").distinct(), ops.with_gold_columns(dated)
+    merge_files(spark, ops.gold_rows(parsed, extra=LINEAGE), files, f"{out}/gold", schemas.GOLD_PARTITIONS)
+    rejected = ops.quarantined_rows(parsed).withColumn("landed", E.landing_date(F.col("src_path")))
+    merge_files(spark, rejected, files, f"{out}/quarantine", ["landed"])
 
 
 def load_landed_before(spark: SparkSession, lines: DataFrame, gold_path: str, landing_day: str) -> None:
@@ -229,6 +251,59 @@ def write_snapshot(players: DataFrame, path: str) -> None:
     snapshot_json(players).select(F.col("json").alias("value")).write.mode("overwrite").text(path)
 
 
+# --- the whole lake job ----------------------------------------------------------------
+
+
+def run_lake(spark: SparkSession, lines: DataFrame, players: DataFrame, out: str) -> DataFrame:
+    """Snapshot the players, land the event files, load gold from what landed, check all
+    three, and report each landing day.
+
+    Below ``out`` lie ``snapshot``, ``bronze``, ``manifest`` (undated files
+    included), ``gold``, ``quarantine``, ``checks`` and ``report``.  A day's report has its
+    files and lines, the lines that reached gold and those rejected, and
+    whether gold holds events of the day itself.
+    """
+    write_snapshot(players, f"{out}/snapshot")
+    land_bronze(lines, f"{out}/bronze").write.mode("overwrite").parquet(f"{out}/manifest")
+    load_events_to_gold(read_landed(spark, f"{out}/bronze"), f"{out}/gold", f"{out}/quarantine", lineage=("src_path",))
+    manifest, gold = spark.read.parquet(f"{out}/manifest"), read_gold(spark, f"{out}/gold")
+    _lake_checks(spark, manifest, gold.drop("src_path"), out).write.mode("overwrite").parquet(f"{out}/checks")
+
+    def per_day(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(E.landing_date(F.col("src_path")).alias("landing_date")).agg(F.count(F.lit(1)).alias(name))
+
+    landed = manifest.where("status = 'landed'").groupBy("landing_date").agg(F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"))
+    own_dates = gold.select(F.make_date("year", "month", "day").alias("landing_date")).distinct().withColumn("found", F.lit(True))
+    days = landed.join(per_day(gold, "gold_rows"), "landing_date", "left")
+    days = days.join(per_day(spark.read.parquet(f"{out}/quarantine"), "rejected_rows"), "landing_date", "left")
+    report = days.join(own_dates, "landing_date", "left").select(
+        "landing_date", "files", "lines",
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("gold_rows", "rejected_rows")],
+        F.coalesce("found", F.lit(False)).alias("passed"),
+    )
+    report.write.mode("overwrite").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def _lake_checks(spark: SparkSession, manifest: DataFrame, gold: DataFrame, out: str) -> DataFrame:
+    """``part, check, passed`` for the written snapshot, the landed paths and the gold schema."""
+    fields = "user_id bigint, birthday date, sign_in_date date, sex string, country string"
+    snapshot = spark.read.schema(fields).json(f"{out}/snapshot")
+    found = {
+        "snapshot": quality.table_check(snapshot),
+        "paths": quality.landed_path_check(manifest),
+        "schema": quality.schema_check(spark, gold.schema, schemas.GOLD_EVENT).withColumnRenamed("field", "check"),
+    }
+    snapshot_part, *rest = [rows.select(F.lit(part).alias("part"), "check", "passed") for part, rows in found.items()]
+    for rows in rest:
+        snapshot_part = snapshot_part.unionByName(rows)
+    return snapshot_part
+
+
+def gold_rows_per_date(gold: DataFrame) -> DataFrame:
+    return gold.groupBy(F.make_date("year", "month", "day").alias("event_date")).agg(F.count(F.lit(1)).alias("n"))
+
+
 # --- runs over a data folder ---------------------------------------------------------
 
 
@@ -291,6 +366,29 @@ def bronze_landing(spark: SparkSession, data_dir: str, prefix: str = E.BRONZE_PR
     return spark.read.parquet(f"{out}/manifest")
 
 
+def event_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole lake job into a fresh folder and return its report per landing day."""
+    lines = _lines(spark, data_dir)
+    return run_lake(spark, lines, read_table(spark, data_dir, "players"), session.run_dir(spark, "event_lake_run"))
+
+
+def resent_files_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the re-sent files (``*-retry.json``) to a lake that holds all others, and report
+    each event date's gold rows before and after."""
+    lines = _lines(spark, data_dir)
+    out = session.run_dir(spark, "resent_files_to_lake")
+    resent = F.col("src_path").endswith("-retry.json")
+    add_event_files(spark, lines.where(~resent), out)
+    gold_rows_per_date(read_gold(spark, f"{out}/gold")).write.parquet(f"{out}/before")
+    add_event_files(spark, lines.where(resent), out)
+    gold = read_gold(spark, f"{out}/gold")
+    before = spark.read.parquet(f"{out}/before").withColumnRenamed("n", "rows_before")
+    added = gold_rows_per_date(gold.where(resent)).withColumnRenamed("n", "rows_added")
+    after = gold_rows_per_date(gold).withColumnRenamed("n", "rows_after")
+    report = after.join(before, "event_date", "left").join(added, "event_date", "left")
+    return report.select("event_date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_before", "rows_added", "rows_after")])
+
+
 def player_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the player table to JSON lines and return ``(user_id, json)``."""
     session.prepare(spark)
@@ -301,23 +399,29 @@ def player_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """spark-submit entry point: ``events_to_gold --input LINES --output DIR``.
+    """spark-submit entry point: ``lake --input LINES --output DIR [--players TABLE]``.
 
     ``LINES`` is a Parquet table of raw lines (src_path, line_no, line), a
     folder of raw JSON files, or a bronze zone, as ``--input-format`` says; gold
     goes to ``DIR/gold`` and rejected lines to ``DIR/quarantine``; the written
-    schema is checked against the declared gold schema.
+    schema is checked against the declared gold schema.  With ``--players``
+    the whole lake job runs: player snapshot, bronze landing, gold, checks and
+    a report per landing day.
     """
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--input", required=True)
     parser.add_argument("--input-format", choices=["table", "json", "bronze"], default="table")
+    parser.add_argument("--players")
     parser.add_argument("--output", required=True)
     args = parser.parse_args(argv)
-    spark = session.prepare(SparkSession.builder.appName("events_to_gold").getOrCreate())
+    spark = session.prepare(SparkSession.builder.appName("event_lake").getOrCreate())
     if args.input_format == "table":
         lines = spark.read.parquet(args.input)
     else:
         lines = (read_landed if args.input_format == "bronze" else read_event_files)(spark, args.input)
+    if args.players:
+        run_lake(spark, lines, spark.read.parquet(args.players), args.output)
+        return
     load_events_to_gold(lines, f"{args.output}/gold", f"{args.output}/quarantine")
     report = quality.schema_check(spark, read_gold(spark, f"{args.output}/gold").schema, schemas.GOLD_EVENT)
     if report.where(~F.col("passed")).limit(1).count():

@@ -7,6 +7,8 @@ content read back.  Batch reports read the same tables directly.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake import session
@@ -45,6 +47,27 @@ def sliding_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.latest_versions(spark, f"{out}/changes", WINDOW_KEYS)
 
 
+def run_feed_totals(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
+    """Publish a producer's feed to the order topic and stream it back into half-hour totals per product.
+
+    Rejected lines go to ``out/rejected`` with their reason, the records to
+    ``out/topic``, and the stream's changelog to ``out/changes``.  The topic
+    as published is one micro-batch, so no record of it is late.
+    """
+    records, rejected = ops.encode_records(feed)
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    topic.write_topic(records.select("key", "value", "timestamp"), "shop_orders", f"{out}/topic")
+    log = S.read_log_stream(spark, f"{out}/topic", max_files_per_trigger=None)
+    S.finish(S.write_changelog(S.tumbling_totals(log), f"{out}/changes", f"{out}/checkpoint"))
+    return S.latest_versions(spark, f"{out}/changes", WINDOW_KEYS)
+
+
+def feed_to_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's orders as half-hour totals per product, by way of the order topic."""
+    out = _prepare(spark, "feed_to_product_totals")
+    return run_feed_totals(spark, read_table(spark, data_dir, "order_feed"), out)
+
+
 def order_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "order_session_windows")
     q = S.write_files(S.user_sessions(_log_stream(spark, data_dir)), f"{out}/sessions", f"{out}/checkpoint")
@@ -151,3 +174,18 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.unionByName(c)
     return out
 
+
+
+def main(argv: list[str] | None = None) -> None:
+    """spark-submit entry point: ``order_jobs --feed TABLE --output DIR`` publishes a feed and totals it."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--feed", required=True)
+    parser.add_argument("--output", required=True)
+    args = parser.parse_args(argv)
+    spark = session.prepare(SparkSession.builder.appName("feed_totals").getOrCreate())
+    totals = run_feed_totals(spark, spark.read.parquet(args.feed), args.output)
+    totals.write.mode("overwrite").parquet(f"{args.output}/totals")
+
+
+if __name__ == "__main__":
+    main()

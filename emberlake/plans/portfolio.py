@@ -37,6 +37,14 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     return back.select("time", F.col("symbol").cast("string"), "open", "high", "low", "close", "volume")
 
 
+def written_bars(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """``date, symbol`` of every bar in some dated folders; a folder may hold none."""
+    fields = "time timestamp, symbol string"
+    if not folders:
+        return spark.createDataFrame([], "date date, symbol string")
+    return spark.read.schema(fields).parquet(*folders).select(F.to_date("time").alias("date"), "symbol")
+
+
 def date_folder(run_date: str):
     """The dated folder of a run date, ``yyyy/MM/dd``."""
     return F.date_format(F.lit(run_date).cast("date"), "yyyy/MM/dd")
@@ -95,7 +103,7 @@ def run_backfill(spark: SparkSession, positions: DataFrame, ticks: DataFrame, st
     return spark.read.parquet(*written).select(F.to_date(folder, "yyyy/MM/dd").alias("date"), "user_id", "total_value")
 
 
-def read_positions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_positions(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Positions from a Parquet table, or (``json``) from the extract that ``positions_for_date`` writes."""
     return spark.read.schema(schemas.POSITION).format(fmt).load(path)
 
@@ -117,6 +125,42 @@ def bars_from_avro(spark: SparkSession, avro_path: str, out: str) -> DataFrame:
     return read_bars(spark, out)
 
 
+def run_schedule(spark: SparkSession, positions: DataFrame, ticks_path: str, start: str, end: str, out: str) -> DataFrame:
+    """The scheduled job over ``start``..``end`` on its files, with one report row per calendar date.
+
+    Each date's positions are extracted to JSON lines under
+    ``out/positions/yyyy/MM/dd``; these files and the Avro ticks below
+    ``ticks_path`` are then valued, and bars and values go to the folders of the
+    daily job.  A date without positions is skipped and writes nothing.
+    """
+    session.prepare(spark)
+    in_range = M.positions_between(positions, start, end)
+    days = [row["last_updated"] for row in in_range.select("last_updated").distinct().collect()]  # at most one per calendar date
+
+    def extract(day: dt.date) -> str:
+        folder = f"{out}/positions/{day:%Y/%m/%d}"
+        in_range.where(F.col("last_updated") == F.lit(day)).write.mode("overwrite").json(folder)
+        return folder
+
+    with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
+        folders = list(pool.map(extract, days))
+    ticks = files.read_avro(spark, ticks_path, schemas.TICK)
+    held = read_positions(spark, folders, "json") if folders else in_range
+    values = run_backfill(spark, held, ticks, start, end, out)
+    per_date = values.groupBy("date").agg(F.count_distinct("user_id").alias("users"), F.sum("total_value").alias("total_value"))
+    ready = M.date_readiness(held, ticks, start, end)
+    bar_counts = written_bars(spark, [f"{out}/bars/{day:%Y/%m/%d}" for day in days]).groupBy("date").agg(F.count(F.lit(1)).alias("bars"))
+    return ready.join(bar_counts, "date", "left").join(per_date, "date", "left").select(
+        "date",
+        F.when(F.col("ready"), "done").otherwise("skipped").alias("status"),
+        "position_rows",
+        "tick_rows",
+        F.coalesce("bars", F.lit(0)).alias("bars"),
+        F.coalesce("users", F.lit(0)).alias("users"),
+        "total_value",
+    )
+
+
 # --- runs over a data folder ---------------------------------------------------------
 
 
@@ -154,6 +198,12 @@ def portfolio_backfill(spark: SparkSession, data_dir: str, start: str = RANGE[0]
     return run_backfill(spark, positions, ticks, start, end, out)
 
 
+def portfolio_as_of(spark: SparkSession, data_dir: str, start: str = RANGE[0], end: str = RANGE[1]) -> DataFrame:
+    """Every trader's portfolio on every date, by the last known holdings and prices."""
+    positions, ticks = _tables(spark, data_dir)
+    return M.portfolio_as_of(positions, ticks, start, end)
+
+
 def positions_for_date(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Extract one run date's positions (the filter is pushed into the scan) and write them
     as JSON lines under the date's ``yyyy/MM/dd`` folder."""

@@ -44,13 +44,14 @@ def read_log_stream(
     folder: str | None = None,
     name_glob: str = "*.parquet",
     kafka_options: dict | None = None,
-    max_files_per_trigger: int = FILES_PER_BATCH,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """The order log as an unbounded DataFrame in the Kafka record schema.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe`` or
     ``assign``, ``startingOffsets`` ...) the Kafka source is used; otherwise
-    stored records under ``folder`` are streamed as files in name order.
+    stored records under ``folder`` are streamed as files, at most
+    ``max_files_per_trigger`` in one micro-batch (None: all there are).
     """
     if kafka_options:
         reader = spark.readStream.format("kafka").option("maxOffsetsPerTrigger", OFFSETS_PER_BATCH)
@@ -58,7 +59,9 @@ def read_log_stream(
             reader = reader.option(k, v)
         return reader.load()
     reader = spark.readStream.schema(schemas.LOG_RECORD).option("pathGlobFilter", name_glob)
-    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def read_lines_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet", column: str = "line") -> DataFrame:

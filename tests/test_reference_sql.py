@@ -10,6 +10,9 @@ REPORTS = {
     "daily_active_players": event_reports.daily_active_players,
     "event_date_drift": event_reports.event_date_drift,
     "player_activity_by_country": event_reports.player_activity_by_country,
+    "unique_events": event_reports.unique_events,
+    "player_retention": event_reports.player_retention,
+    "portfolio_as_of": portfolio.portfolio_as_of,
     "ohlcv_bars": portfolio.ohlcv_bars,
     "latest_close": portfolio.latest_close,
     "position_values": portfolio.position_values,
