@@ -38,11 +38,11 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
 
 
 def written_bars(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """``date, symbol`` of every bar in some dated folders; a folder may hold none."""
-    fields = "time timestamp, symbol string"
+    """The ``date`` of every bar in some dated folders; a folder may hold none."""
     if not folders:
-        return spark.createDataFrame([], "date date, symbol string")
-    return spark.read.schema(fields).parquet(*folders).select(F.to_date("time").alias("date"), "symbol")
+        return spark.createDataFrame([], "date date")
+    reader = spark.read.schema("time timestamp").option("recursiveFileLookup", "true")
+    return reader.parquet(*folders).select(F.to_date("time").alias("date"))
 
 
 def date_folder(run_date: str):

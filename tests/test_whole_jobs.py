@@ -88,7 +88,7 @@ def test_added_files_keep_what_the_lake_holds(spark, tmp_path):
 
 
 def test_scheduled_job_skips_dates_without_positions(spark, tmp_path):
-    ticks = [("KRON", 2.0, NOON), ("KRON", 3.0, NOON), ("OTHER", 5.0, NOON + 3_600_000), ("KRON", 9.0, NOON + DAY_MS)]
+    ticks = [("KRON", 2.0, NOON), ("KRON", 3.0, NOON), ("OTHER", 5.0, NOON + 3_600_000), ("KRON", 9.0, NOON + DAY_MS), ("KRON", 4.0, NOON + 2 * DAY_MS)]
     ticks = spark.createDataFrame([(s, p, 1.0, p, t) for s, p, t in ticks], schemas.TICK)
     files.write_avro(ticks, str(tmp_path / "ticks"))
     positions = spark.createDataFrame(
@@ -99,7 +99,7 @@ def test_scheduled_job_skips_dates_without_positions(spark, tmp_path):
         assert sorted(tuple(r) for r in report.collect()) == [
             (MARCH[4], "done", 3, 3, 2, 2, 7.0),
             (MARCH[5], "skipped", 0, 1, 0, 0, None),
-            (MARCH[6], "done", 1, 0, 0, 1, None),
+            (MARCH[6], "done", 1, 1, 1, 1, 4.0),
         ]
 
 
