@@ -1,10 +1,12 @@
 """License mentions, found by ordered signature rules.
 
-A cheap keyword test decides whether a text is looked at, and another which
-signatures run on it.  Signatures have priorities: a declared identifier beats a
-grant sentence, which beats a bare name.  A detection that lies within one of
-higher priority is suppressed, so that "Lesser General Public License" does not
-also count as the General Public License that its words contain.
+All licenses share a few forms of signature.  One expression for each form, with
+the names of all licenses in it, decides whether the form's signatures run on a
+text, so none that could match is left out.  Signatures have priorities: a
+declared identifier beats a grant sentence, which beats a bare name.  A detection
+that lies within one of higher priority is suppressed, so that "Lesser General
+Public License" does not also count as the General Public License that its words
+contain.
 
 All of it is one pass of column expressions over each row; nothing is shuffled.
 """
@@ -18,62 +20,61 @@ from emberlake.llm.common import whole_text
 from emberlake.llm.spans import match_spans
 from emberlake.tables import read_table
 
-# Label, keyword that must occur, identifier, name and address of each license.
+# Label, identifier, name and address of each license.
 # Identifiers, names and addresses are regular expressions over lower-case text.
 LICENSES = (
-    ("mit", "mit", r"mit(?:-0)?", r"(?:mit|expat|x11)(?: license)?", r"opensource\.org/licenses/mit"),
-    ("apache", "apache", r"apache-[12]\.[01]", r"apache(?: software)? license", r"apache\.org/licenses"),
-    ("gpl", "general public", r"gpl-[123]\.0\S*", r"(?:gnu )?general public licen[cs]e", r"gnu\.org/licenses/gpl"),
-    ("lgpl", "lesser general", r"lgpl-[23]\.[01]\S*", r"(?:gnu )?lesser general public licen[cs]e", r"gnu\.org/licenses/lgpl"),
-    ("agpl", "affero", r"agpl-[13]\.0\S*", r"(?:gnu )?affero general public licen[cs]e", r"gnu\.org/licenses/agpl"),
-    ("gfdl", "documentation license", r"gfdl-1\.[123]\S*", r"(?:gnu )?free documentation licen[cs]e", r"gnu\.org/licenses/fdl"),
-    ("bsd", "bsd", r"(?:0bsd|bsd-[1-4]-clause\S*)", r"(?:[0-4][- ]clause )?bsd(?: [0-4][- ]clause)?(?: license)?", r"opensource\.org/licenses/bsd"),
-    ("isc", "isc", r"isc", r"isc license", r"opensource\.org/licenses/isc"),
-    ("mpl", "mozilla", r"mpl-[12]\.[01]\S*", r"mozilla public license", r"mozilla\.org/\S*mpl"),
-    ("epl", "eclipse", r"epl-[12]\.0", r"eclipse public license", r"eclipse\.org/legal/epl"),
-    ("edl", "eclipse", r"edl-1\.0", r"eclipse distribution license", r"eclipse\.org/org/documents/edl"),
-    ("eupl", "european union", r"eupl-1\.[0-2]", r"european union public licen[cs]e", r"joinup\.ec\.europa\.eu/\S*eupl"),
-    ("cddl", "development and distribution", r"cddl-1\.[01]", r"common development and distribution license", r"opensource\.org/licenses/cddl"),
-    ("cpl", "common public", r"cpl-1\.0", r"common public license", r"opensource\.org/licenses/cpl"),
-    ("artistic", "artistic", r"artistic-[12]\.0\S*", r"artistic license", r"opensource\.org/licenses/artistic"),
-    ("boost", "boost", r"bsl-1\.0", r"boost software license", r"boost\.org/license"),
-    ("zlib", "zlib", r"zlib", r"zlib(?:/libpng)? license", r"opensource\.org/licenses/zlib"),
-    ("unlicense", "unlicense", r"unlicense", r"the unlicense", r"unlicense\.org"),
-    ("wtfpl", "what the", r"wtfpl", r"do what the \S+ you want to public license", r"wtfpl\.net"),
-    ("python", "python", r"(?:psf|python)-2\.0\S*", r"python software foundation license", r"python\.org/\S*license"),
-    ("php", "php", r"php-3\.0?1?", r"php license", r"php\.net/license"),
-    ("ruby", "ruby", r"ruby", r"ruby license", r"ruby-lang\.org/\S*license"),
-    ("postgresql", "postgresql", r"postgresql", r"postgresql license", r"postgresql\.org/about/licen[cs]e"),
-    ("openssl", "openssl", r"openssl", r"openssl license", r"openssl\.org/source/license"),
-    ("ofl", "open font", r"ofl-1\.[01]\S*", r"(?:sil )?open font license", r"scripts\.sil\.org/ofl"),
-    ("ms-pl", "microsoft", r"ms-pl", r"microsoft public license", r"opensource\.org/licenses/ms-pl"),
-    ("ms-rl", "microsoft", r"ms-rl", r"microsoft reciprocal license", r"opensource\.org/licenses/ms-rl"),
-    ("odbl", "open database", r"odbl-1\.0", r"open database license", r"opendatacommons\.org/licenses/odbl"),
-    ("odc-by", "attribution license", r"odc-by-1\.0", r"open data commons attribution license", r"opendatacommons\.org/licenses/by"),
-    ("pddl", "public domain dedication and", r"pddl-1\.0", r"public domain dedication and license", r"opendatacommons\.org/licenses/pddl"),
-    ("cc0", "cc0", r"cc0-1\.0", r"cc0(?: 1\.0)?(?: universal)?", r"creativecommons\.org/publicdomain/zero"),
-    ("cc-by", "cc by", r"cc-by-[1-4]\.[05]", r"cc by [1-4]\.[05]", r"creativecommons\.org/licenses/by/"),
-    ("cc-by-sa", "cc by-sa", r"cc-by-sa-[1-4]\.[05]", r"cc by-sa(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-sa/"),
-    ("cc-by-nd", "cc by-nd", r"cc-by-nd-[1-4]\.[05]", r"cc by-nd(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nd/"),
-    ("cc-by-nc", "cc by-nc", r"cc-by-nc-[1-4]\.[05]", r"cc by-nc(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc/"),
-    ("cc-by-nc-sa", "cc by-nc-sa", r"cc-by-nc-sa-[1-4]\.[05]", r"cc by-nc-sa(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc-sa/"),
-    ("cc-by-nc-nd", "cc by-nc-nd", r"cc-by-nc-nd-[1-4]\.[05]", r"cc by-nc-nd(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc-nd/"),
-    ("elastic", "elastic", r"elastic-2\.0", r"elastic license", r"elastic\.co/licensing"),
-    ("sspl", "server side", r"sspl-1\.0", r"server side public license", r"mongodb\.com/licensing/server-side"),
-    ("busl", "business source", r"busl-1\.1", r"business source license", r"mariadb\.com/bsl"),
-    ("proprietary", "rights reserved", r"licenseref-proprietary", r"all rights reserved", r"$^"),
+    ("mit", r"mit(?:-0)?", r"(?:mit|expat|x11)(?: license)?", r"opensource\.org/licenses/mit"),
+    ("apache", r"apache-[12]\.[01]", r"apache(?: software)? license", r"apache\.org/licenses"),
+    ("gpl", r"gpl-[123]\.0\S*", r"(?:gnu )?general public licen[cs]e", r"gnu\.org/licenses/gpl"),
+    ("lgpl", r"lgpl-[23]\.[01]\S*", r"(?:gnu )?lesser general public licen[cs]e", r"gnu\.org/licenses/lgpl"),
+    ("agpl", r"agpl-[13]\.0\S*", r"(?:gnu )?affero general public licen[cs]e", r"gnu\.org/licenses/agpl"),
+    ("gfdl", r"gfdl-1\.[123]\S*", r"(?:gnu )?free documentation licen[cs]e", r"gnu\.org/licenses/fdl"),
+    ("bsd", r"(?:0bsd|bsd-[1-4]-clause\S*)", r"(?:[0-4][- ]clause )?bsd(?: [0-4][- ]clause)?(?: license)?", r"opensource\.org/licenses/bsd"),
+    ("isc", r"isc", r"isc license", r"opensource\.org/licenses/isc"),
+    ("mpl", r"mpl-[12]\.[01]\S*", r"mozilla public license", r"mozilla\.org/\S*mpl"),
+    ("epl", r"epl-[12]\.0", r"eclipse public license", r"eclipse\.org/legal/epl"),
+    ("edl", r"edl-1\.0", r"eclipse distribution license", r"eclipse\.org/org/documents/edl"),
+    ("eupl", r"eupl-1\.[0-2]", r"european union public licen[cs]e", r"joinup\.ec\.europa\.eu/\S*eupl"),
+    ("cddl", r"cddl-1\.[01]", r"common development and distribution license", r"opensource\.org/licenses/cddl"),
+    ("cpl", r"cpl-1\.0", r"common public license", r"opensource\.org/licenses/cpl"),
+    ("artistic", r"artistic-[12]\.0\S*", r"artistic license", r"opensource\.org/licenses/artistic"),
+    ("boost", r"bsl-1\.0", r"boost software license", r"boost\.org/license"),
+    ("zlib", r"zlib", r"zlib(?:/libpng)? license", r"opensource\.org/licenses/zlib"),
+    ("unlicense", r"unlicense", r"the unlicense", r"unlicense\.org"),
+    ("wtfpl", r"wtfpl", r"do what the \S+ you want to public license", r"wtfpl\.net"),
+    ("python", r"(?:psf|python)-2\.0\S*", r"python software foundation license", r"python\.org/\S*license"),
+    ("php", r"php-3\.0?1?", r"php license", r"php\.net/license"),
+    ("ruby", r"ruby", r"ruby license", r"ruby-lang\.org/\S*license"),
+    ("postgresql", r"postgresql", r"postgresql license", r"postgresql\.org/about/licen[cs]e"),
+    ("openssl", r"openssl", r"openssl license", r"openssl\.org/source/license"),
+    ("ofl", r"ofl-1\.[01]\S*", r"(?:sil )?open font license", r"scripts\.sil\.org/ofl"),
+    ("ms-pl", r"ms-pl", r"microsoft public license", r"opensource\.org/licenses/ms-pl"),
+    ("ms-rl", r"ms-rl", r"microsoft reciprocal license", r"opensource\.org/licenses/ms-rl"),
+    ("odbl", r"odbl-1\.0", r"open database license", r"opendatacommons\.org/licenses/odbl"),
+    ("odc-by", r"odc-by-1\.0", r"open data commons attribution license", r"opendatacommons\.org/licenses/by"),
+    ("pddl", r"pddl-1\.0", r"public domain dedication and license", r"opendatacommons\.org/licenses/pddl"),
+    ("cc0", r"cc0-1\.0", r"cc0(?: 1\.0)?(?: universal)?", r"creativecommons\.org/publicdomain/zero"),
+    ("cc-by", r"cc-by-[1-4]\.[05]", r"cc by [1-4]\.[05]", r"creativecommons\.org/licenses/by/"),
+    ("cc-by-sa", r"cc-by-sa-[1-4]\.[05]", r"cc by-sa(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-sa/"),
+    ("cc-by-nd", r"cc-by-nd-[1-4]\.[05]", r"cc by-nd(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nd/"),
+    ("cc-by-nc", r"cc-by-nc-[1-4]\.[05]", r"cc by-nc(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc/"),
+    ("cc-by-nc-sa", r"cc-by-nc-sa-[1-4]\.[05]", r"cc by-nc-sa(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc-sa/"),
+    ("cc-by-nc-nd", r"cc-by-nc-nd-[1-4]\.[05]", r"cc by-nc-nd(?: [1-4]\.[05])?", r"creativecommons\.org/licenses/by-nc-nd/"),
+    ("elastic", r"elastic-2\.0", r"elastic license", r"elastic\.co/licensing"),
+    ("sspl", r"sspl-1\.0", r"server side public license", r"mongodb\.com/licensing/server-side"),
+    ("busl", r"busl-1\.1", r"business source license", r"mariadb\.com/bsl"),
+    ("proprietary", r"licenseref-proprietary", r"all rights reserved", r"$^"),
 )
-# Signatures of one license, best first: where its identifier, name or address must stand.
+# Signatures of one license, best first: a part that every match holds and that is quick to
+# look for, and where the license's identifier, name or address must stand.
 SIGNATURES = (
-    (1.0, "spdx", r"spdx-license-identifier:\s*(?:{identifier})(?![\w.-])"),
-    (0.95, "under", r"\b(?:licen[cs]ed|released|distributed|available|published|provided)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:{name})\b"),
-    (0.9, "://", r"https?://(?:www\.)?(?:{address})"),
-    (0.8, "version", r"\b(?:{name}),?\s+(?:version|v\.?)\s*[0-9](?:\.[0-9])?"),
-    (0.7, "subject to", r"\bsubject\s+to\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:{name})\b"),
-    (0.5, "licen", r"\b(?:{name})(?<=licen[cs]e|reserved|[0-9])\b"),
+    (1.0, r"spdx-license-identifier:", r"spdx-license-identifier:\s*(?:{identifier})(?![\w.-])"),
+    (0.95, r"under\s", r"\b(?:licen[cs]ed|released|distributed|available|published|provided)\s+under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:{name})\b"),
+    (0.9, r"://", r"https?://(?:www\.)?(?:{address})"),
+    (0.8, r"\sv(?:ersion|\.)?\s*[0-9]", r"\b(?:{name}),?\s+(?:version|v\.?)\s*[0-9](?:\.[0-9])?"),
+    (0.7, r"subject\s+to\s", r"\bsubject\s+to\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:{name})\b"),
+    (0.5, r"licen[cs]e|reserved|cc0|\.[05]", r"\b(?:{name})(?<=licen[cs]e|reserved|cc0|\.[05])\b"),  # a bare "x11" is a window system
 )
-#: Only texts with one of these are matched against the signatures.
-MENTION = r"(?i)licen[cs]e|rights reserved|creativecommons|public domain"
 
 # Words are runs of letters, digits and all characters beyond ASCII.
 _WORD_CHAR = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -87,28 +88,39 @@ _PHRASE = (
 )
 
 
-def signature_rules() -> list[tuple[float, str, str, str, str]]:
-    """All rules, best first: confidence, both keywords, label and regular expression."""
-    return [
-        (confidence, keyword, own, label, form.format(identifier=identifier, name=name.replace(" ", r"\s+"), address=address))
-        for confidence, keyword, form in SIGNATURES
-        for label, own, identifier, name, address in LICENSES
-    ]
+def _pattern(form: str, identifier: str, name: str, address: str) -> str:
+    return form.format(identifier=identifier, name=name.replace(" ", r"\s+"), address=address)
 
 
-def _rule_table() -> Column:
-    columns = [F.lit(list(values)) for values in zip(*signature_rules())]
-    names = ("confidence", "keyword", "own", "label", "pattern")
-    return F.arrays_zip(*[c.alias(n) for c, n in zip(columns, names)])
+def signature_rules() -> list[tuple[float, str, str]]:
+    """All rules, best first: confidence, label and regular expression."""
+    return [(confidence, label, _pattern(form, *spellings)) for confidence, _, form in SIGNATURES for label, *spellings in LICENSES]
 
 
-def _detections(lower: Column) -> Column:
-    """Detections in a lower-case text left after suppression: ``confidence, label, start, end``."""
-    own_spelling = ("spdx", "://")  # identifiers and addresses spell names their own way
-    running = F.filter(_rule_table(), lambda r: F.contains(lower, r["keyword"]) & (r["keyword"].isin(*own_spelling) | F.contains(lower, r["own"])))
-    found = F.flatten(
+def form_gates() -> dict[float, tuple[str, str]]:
+    """For the confidence of each form, two expressions that match every text that one of its rules does; the first is quick."""
+    spellings = ["|".join(column) for column in list(zip(*LICENSES))[1:]]
+    return {confidence: (part, _pattern(form, *spellings)) for confidence, part, form in SIGNATURES}
+
+
+def _running_rules(lower: Column) -> Column:
+    """``confidence, label, pattern`` of the rules that match a lower-case text."""
+
+    def of_form(confidence: float, part: str, gate: str) -> Column:
+        _, labels, patterns = zip(*[r for r in signature_rules() if r[0] == confidence])
+        table = F.arrays_zip(F.lit(list(labels)).alias("label"), F.lit(list(patterns)).alias("pattern"))
+        rules = F.transform(table, lambda r: F.struct(F.lit(confidence).alias("confidence"), r["label"].alias("label"), r["pattern"].alias("pattern")))
+        none = F.expr("cast(array() as array<struct<confidence:double,label:string,pattern:string>>)")
+        return F.when(lower.rlike(part) & lower.rlike(gate), F.filter(rules, lambda r: F.rlike(lower, r["pattern"]))).otherwise(none)
+
+    return F.concat(*[of_form(confidence, *gates) for confidence, gates in form_gates().items()])
+
+
+def _matches(lower: Column) -> Column:
+    """Every match of a rule in a lower-case text: ``confidence, label, start, end``."""
+    return F.flatten(
         F.transform(
-            running,
+            _running_rules(lower),
             lambda r: F.transform(
                 match_spans(lower, r["pattern"]),
                 lambda s: F.struct(r["confidence"].alias("confidence"), r["label"].alias("label"), s["start"].alias("start"), s["end"].alias("end")),
@@ -116,6 +128,10 @@ def _detections(lower: Column) -> Column:
         )
     )
 
+
+def _detections(found: Column) -> Column:
+    """The matches left after suppression."""
+
     def outdone(one: Column, other: Column) -> Column:
         longer = other["end"] - other["start"] > one["end"] - one["start"]
         within = (other["start"] <= one["start"]) & (other["end"] >= one["end"])
@@ -135,8 +151,8 @@ def license_mentions(documents: DataFrame) -> DataFrame:
     words = F.regexp_count(text, F.lit(f"{_WORD_CHAR}+")).cast("long")
     found = documents.select(
         "doc_id", text.alias("text"), words.alias("n_words"), match_spans(text, F.lit(_PHRASE)).alias("spans"),
-        F.when(text.rlike(MENTION), F.lower(text)).alias("lower"),  # once for all rules
-    )
+        F.lower(text).alias("lower"),  # once for all rules
+    ).withColumn("found", _matches(F.col("lower")))
 
     def word_at(span: Column) -> Column:
         return F.regexp_count(F.substring("text", F.lit(1), span["start"]), F.lit(f"{_WORD_CHAR}+")).cast("long")
@@ -148,7 +164,6 @@ def license_mentions(documents: DataFrame) -> DataFrame:
         return F.when(F.exists(matched, lambda m: m.startswith(first_word)), F.lit(name))
 
     labels = [label(name, words[0]) for name, words in PHRASES.items()]
-    none = F.expr("cast(array() as array<struct<confidence:double,label:string,start:int,end:int>>)")
     return found.select(
         "doc_id",
         "n_words",
@@ -158,7 +173,7 @@ def license_mentions(documents: DataFrame) -> DataFrame:
             F.when(some, word_at(F.element_at("spans", -1))).alias("last"),
         ).alias("phrases"),
         F.when(some, F.array_compact(F.array(*labels))).otherwise(F.expr("cast(array() as array<string>)")).alias("phrase_labels"),
-        F.when(F.col("lower").isNotNull(), _detections(F.col("lower"))).otherwise(none).alias("detections"),
+        _detections(F.col("found")).alias("detections"),
     )
 
 
