@@ -7,7 +7,8 @@ bounds derived from the set sizes tell where they can be:
 1. Two sets of similar size that reach the threshold differ in a bounded number
    of n-grams.  With the n-grams dealt to more column blocks than that, such
    sets agree on at least one whole block.  Documents that agree on no block
-   with another are done, and so are those whose small sketches differ too much.
+   with another are done, and so are those whose small sketches differ too much
+   from all that they agree with.
 2. The others fall into small clusters.  Within each, the product is formed
    block by block, overlaps add up over the columns, and pairs below the
    overlap that their sizes demand are discarded.
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from emberlake.llm.common import checkpointed
 from emberlake.llm.components import components, matrix_cells, whole_groups
 from emberlake.llm.hashing import mixed, shingle_sets
+from emberlake.llm.vector_dedup import connected_rows
 from emberlake.tables import read_table
 
 #: Rows of one block of a cluster's matrix, and columns multiplied at a time.
@@ -103,14 +105,33 @@ def sketches(shingles: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in table.reshape(n, SKETCH)]
 
 
-def _may_link(a: pd.Series, b: pd.Series, percent: int) -> pd.Series:
+def _table(drawn: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(drawn), dtype=np.uint8).reshape(len(drawn), SKETCH)
+
+
+def _enough(filled: np.ndarray, equal: np.ndarray, percent: int) -> np.ndarray:
     """Whether the share of equal ranges leaves the threshold possible; five deviations are allowed."""
-    one, other = (np.frombuffer(b"".join(x), dtype=np.uint8).reshape(len(x), SKETCH) for x in (a, b))
-    filled = ((one | other) > 0).sum(1)
-    equal = ((one == other) & (one > 0)).sum(1)
     share = percent / 100
     slack = 5 * np.sqrt(share * (1 - share) * np.maximum(filled, 1))
-    return pd.Series((filled < SKETCH_LEAST) | (equal >= share * filled - slack))
+    return (filled < SKETCH_LEAST) | (equal >= share * filled - slack)
+
+
+def _may_link(a: pd.Series, b: pd.Series, percent: int) -> pd.Series:
+    """``_enough`` for each pair of sketches."""
+    one, other = _table(a), _table(b)
+    return pd.Series(_enough(((one | other) > 0).sum(1), ((one == other) & (one > 0)).sum(1), percent))
+
+
+def possible_links(drawn: pd.Series, percent: int) -> np.ndarray:
+    """``_enough`` for all pairs of some sketches, as a matrix."""
+    table = _table(drawn)
+    filled = np.zeros((len(table), len(table)), dtype=np.uint8)
+    equal = np.zeros_like(filled)
+    for column in table.T:
+        filled += (column[:, None] | column[None, :]) > 0
+        equal += (column[:, None] == column[None, :]) & (column > 0)
+    enough = np.array([_enough(np.int64(n), np.arange(SKETCH + 1), percent) for n in range(SKETCH + 1)])
+    return enough[filled, equal]
 
 
 def links_in(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,24 +214,15 @@ def shingle_counts(documents: DataFrame, width: int) -> DataFrame:
 
 
 def _combined(mark: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
-    """One row per signature for the shuffle, and links among the sets that already share one here."""
-    order = np.lexsort((node, mark))
+    """Each signature once for each set that has it."""
+    order = np.lexsort((mark, node))  # equal sets side by side compress well in the shuffle
     mark, node = mark[order], node[order]
-    first = np.concatenate([[True], mark[1:] != mark[:-1]])
-    leader = node[np.maximum.accumulate(np.where(first, np.arange(len(mark)), 0))]
-    use = np.flatnonzero(first | (leader != node))
-    use = use[np.argsort(leader[use], kind="stable")]  # equal values side by side compress well in the shuffle
-    return pa.record_batch(
-        {
-            "signature": pa.array(mark[use].view(np.int64), mask=~first[use]),
-            "a": pa.array(leader[use].view(np.int64)),
-            "b": pa.array(node[use].view(np.int64), mask=first[use]),
-        }
-    )
+    use = np.concatenate([[True], (mark[1:] != mark[:-1]) | (node[1:] != node[:-1])])
+    return pa.record_batch({"signature": pa.array(mark[use].view(np.int64)), "node": pa.array(node[use].view(np.int64))})
 
 
 def candidate_links(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """``a, b``: marks of sets that agree on a whole column block, connected through one of them."""
+    """``signature, a, b``: sets that agree on a whole column block, each beside the first of them, by their marks."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pa.RecordBatch]:
         marks, nodes, held = [], [], 0
@@ -229,43 +241,71 @@ def candidate_links(documents: DataFrame, width: int, percent: int) -> DataFrame
             yield _combined(np.concatenate(marks), np.concatenate(nodes))
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, leader = None, 0
+        last, before, leader = None, None, 0
         for batch in batches:
-            known = batch.filter(batch.column("signature").is_null())
-            rest = batch.filter(batch.column("signature").is_valid())
-            mark, node = rest.column("signature").to_numpy(), rest.column("a").to_numpy()
-            if len(mark):
-                first = np.concatenate([[mark[0] != last], mark[1:] != mark[:-1]])
-                at = np.maximum.accumulate(np.where(first, np.arange(len(mark)), -1))
-                leaders = np.where(at >= 0, node[at], leader)
-                last, leader = mark[-1], leaders[-1]
-                pair = leaders != node
-                yield pa.record_batch({"a": pa.array(leaders[pair]), "b": pa.array(node[pair])})
-                chain = np.flatnonzero(~first[1:] & (leaders[1:] != node[:-1]))  # beside its leader, each meets the one before
-                yield pa.record_batch({"a": pa.array(node[chain]), "b": pa.array(node[chain + 1])})
-            yield known.select(["a", "b"])
-
-    rows = documents.select("text").mapInArrow(signed, "signature long, a long, b long")
-    place = F.coalesce("signature", F.xxhash64("a", "b"))
-    return rows.repartition(place).sortWithinPartitions("signature").mapInArrow(met, "a long, b long")
-
-
-def similar_sets(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node, component`` of the linked sets, by their marks."""
-    drawn = sets.where("mark is not null").groupBy("mark").agg(F.first("sketch").alias("sketch"))
+            mark, node = batch.column("signature").to_numpy(), batch.column("node").to_numpy()
+            if not len(mark):
+                continue
+            first = np.concatenate([[mark[0] != last], mark[1:] != mark[:-1]])
+            again = ~first & np.concatenate([[node[0] == before], node[1:] == node[:-1]])
+            at = np.maximum.accumulate(np.where(first, np.arange(len(mark)), -1))
+            leaders = np.where(at >= 0, node[at], leader)
+            last, before, leader = mark[-1], node[-1], leaders[-1]
+            use = ~first & ~again
+            yield pa.record_batch({"signature": pa.array(mark[use]), "a": pa.array(leaders[use]), "b": pa.array(node[use])})
+
+    rows = documents.select("text").mapInArrow(signed, "signature long, node long")
+    return rows.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(met, "signature long, a long, b long")
+
+
+def possible_pairs(agreeing: DataFrame, drawn: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links that connect all sets of one signature whose sketches leave the threshold possible.
+
+    Where every set is like the first, these pairs are enough.  Otherwise two
+    sets may be like each other but not like the first, so all pairs of the
+    signature are tested.  Signatures of the same sets are tested once.
+    """
 
     @F.pandas_udf("boolean")
     def possible(a: pd.Series, b: pd.Series) -> pd.Series:
         return _may_link(a, b, percent)
 
-    candidates = (
-        candidate_links(documents, width, percent)
-        .distinct()
+    tested = checkpointed(
+        agreeing.select("a", "b").distinct()
         .join(drawn.select(F.col("mark").alias("a"), F.col("sketch").alias("sketch_a")), "a")
         .join(drawn.select(F.col("mark").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-        .where(possible("sketch_a", "sketch_b"))
+        .select("a", "b", possible("sketch_a", "sketch_b").alias("alike"))
+    )
+    mixed_groups = (
+        agreeing.join(tested, ["a", "b"])
+        .groupBy("signature")
+        .agg(F.min("a").alias("a"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("b")).alias("others"), F.every("alike").alias("alike"))
+        .where("n > 1 and not alike")
+        .groupBy("a", "n", "others")
+        .agg(F.min("signature").alias("signature"))
     )
-    clusters = components(candidates.select("a", "b"))
+    members = checkpointed(
+        agreeing.join(mixed_groups.select("signature"), "signature").select("signature", F.col("b").alias("node"))
+        .union(mixed_groups.select("signature", "a"))
+        .select("node", F.col("signature").alias("component"))
+    )
+    cells = matrix_cells(members, BLOCK_ROWS).join(drawn, F.col("node") == F.col("mark")).select("cluster", "i", "j", "node", "sketch")
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in whole_groups(batches, ["cluster", "i", "j"]):
+            node, label = group["node"].to_numpy(), connected_rows(possible_links(group["sketch"], percent))
+            moved = label != np.arange(len(label))
+            yield pd.DataFrame({"a": node[moved], "b": node[label[moved]]})
+
+    found = cells.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInPandas(compared, "a long, b long")
+    return tested.where("alike").select("a", "b").union(found)
+
+
+def similar_sets(documents: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node, component`` of the linked sets, by their marks."""
+    drawn = sets.where("mark is not null").groupBy("mark").agg(F.first("sketch").alias("sketch"))
+    agreeing = checkpointed(candidate_links(documents, width, percent))
+    clusters = components(possible_pairs(agreeing, drawn, percent))
     smallest = sets.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("id"))
     cells = matrix_cells(clusters, BLOCK_ROWS).join(smallest, F.col("node") == F.col("mark")).select("id", "cluster", "i", "j")
 

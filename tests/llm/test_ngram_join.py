@@ -78,6 +78,22 @@ def test_large_cluster_is_split_into_blocks(spark, monkeypatch):
     assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == plain_components(dict(enumerate(texts)), 3, 90)
 
 
+def test_near_copies_around_a_shared_passage(spark):
+    # Made up for the test: short texts that share most words, and pairs among them at the threshold.
+    rng = random.Random(3)
+    passage = [f"p{i}" for i in range(46)]
+    texts = []
+    for i in range(1500):
+        own = [f"o{i}x{k}" for k in range(12)]
+        texts += [" ".join(passage + own), " ".join(passage + own[:9] + [f"n{i}x{k}" for k in range(3)])]
+    rng.shuffle(texts)
+    found = by_id(ngram_join.near_duplicates(documents(spark, texts), 1, 90))
+    pairs = {}
+    for i, text in enumerate(texts):
+        pairs.setdefault(text.split()[46], []).append(found[i]["component_id"])
+    assert all(a == b for a, b in pairs.values())
+
+
 def test_rows_without_id_and_empty_table(spark):
     table = documents(spark, [(None, "a b c d e f"), (None, "other words here now"), (7, "a b c d e f"), (7, "a b c d e f"), (None, None)])
     rows = sorted(((r["doc_id"], r["component_id"]) for r in ngram_join.near_duplicates(table).collect()), key=repr)
