@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm.common import SPACES, whole_text
+from emberlake.llm.common import SPACES, checkpointed, whole_text
 from emberlake.tables import read_table
 
 #: Shares that the rows of one digest are dealt to before they are combined.
@@ -68,15 +68,26 @@ def exact_duplicates(documents: DataFrame, salts: int = SALTS) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns.
+    """The documents that stay, one row for each text, with all their columns.
 
     Here the shares of a text are combined in one step: only one row per task
-    reaches it, and the texts are dealt out once less.
+    reaches it, and the texts are dealt out once less.  Of rows that repeat an
+    id and its text, the longest original stays; only such rows are dealt out
+    whole.
     """
-    kept = exact_duplicates(documents, salts=1).where("kept").select(F.col("doc_id").alias("id"), "text_sha256")
-    bare = F.translate(F.coalesce("document.text", F.lit("")), SPACES, "")
-    same = F.col("document.doc_id").eqNullSafe(F.col("id")) & (F.sha2(bare, 256) == F.col("text_sha256"))
-    return documents.select(F.struct("*").alias("document")).join(kept, same, "left_semi").select("document.*")
+    kept = checkpointed(
+        exact_duplicates(documents, salts=1)
+        .groupBy(F.col("doc_id").alias("id"), "text_sha256")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("kept").alias("kept"))
+        .where("kept")
+    )
+    text = F.coalesce("document.text", F.lit(""))
+    digest = F.sha2(F.translate(text, SPACES, ""), 256)
+    same = F.col("document.doc_id").eqNullSafe(F.col("id")) & (digest == F.col("text_sha256"))
+    rows = documents.select(F.struct("*").alias("document"))
+    single = rows.join(kept.where("n = 1"), same, "left_semi")
+    repeated = rows.join(kept.where("n > 1"), same).groupBy("id", "text_sha256").agg(F.max_by("document", F.length(text)).alias("document"))
+    return single.union(repeated.select("document")).select("document.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,13 @@ def test_one_copy_stays_with_its_columns(spark):
     assert exact_dedup.exact_duplicates(table.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    table = documents(spark, [(1, "loaded twice"), (1, "loaded twice"), (1, "loaded  twice"), (2, "once"), (None, "no id"), (None, "no id")])
+    kept = exact_dedup.without_copies(table)
+    assert kept.columns == table.columns
+    assert sorted(r["text"] for r in kept.collect()) == ["loaded  twice", "no id", "once"]
+
+
 def test_targets_share_the_excess():
     sizes, weights = {"a": 10, "b": 100, "c": 0, None: 50}, {"a": 3.0, "b": 1.0, "c": 2.0, None: 3.0}
     targets = source_mix.shared_targets(sizes, weights, 240.0)
