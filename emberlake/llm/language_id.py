@@ -172,13 +172,14 @@ def viterbi(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
 def single_language(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> int | None:
     """The language that the Viterbi pass would give every word, where that is plain.
 
-    If no stretch of words favours another language by more than the penalty,
-    no sequence with switches can win.
+    If every stretch of words favours another language by less than half the
+    penalty, no sequence with switches can win: two stretches of other languages
+    may share a single switch.
     """
     main = int(scores.sum(0).argmax())
     gain = np.cumsum(np.vstack([np.zeros(scores.shape[1]), scores - scores[:, [main]]]), axis=0)
     rise = (gain - np.minimum.accumulate(gain, axis=0)).max(0)
-    return main if (rise <= penalty).all() else None
+    return main if (rise < penalty / 2).all() else None
 
 
 def _label(model: LanguageModel, scores: np.ndarray, sizes: np.ndarray) -> tuple[str, float, str]:

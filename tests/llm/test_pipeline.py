@@ -55,3 +55,5 @@ def test_viterbi_shortcut_agrees():
         main = language_id.single_language(scores)
         if main is not None:
             assert (language_id.viterbi(scores) == main).all()
+    between = np.array([[0.0, -8.0, -20.0], [-20.0, -8.0, 0.0]])
+    assert language_id.viterbi(between, 12.0).tolist() == [0, 2] and language_id.single_language(between, 12.0) is None
