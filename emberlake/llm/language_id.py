@@ -245,7 +245,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def with_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language could be told; texts without letters go."""
+    """The documents whose language could be told; texts without letters go.
+
+    An empty model tells no language, so then every text with a letter stays.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     return languages(documents, model).where("found.lang_pred != 'und'").select("document.*")
 
 

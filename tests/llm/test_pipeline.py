@@ -23,6 +23,11 @@ def test_stages_take_odd_and_empty_tables(spark):
             stage(spark, table, "").collect()
 
 
+def test_unlabelled_documents_stay(spark):
+    table = documents(spark, ["some words", "中文", "12 !", "", None], langs=[None] * 5)
+    assert {r["doc_id"] for r in corpus_pipeline.known_languages(spark, table, "").collect()} == {0, 1}
+
+
 def test_run_stores_every_stage(spark, data_root):
     assert corpus_pipeline.run(spark, str(data_root / "sf0.001")).where("n_used > length").count() == 0
 
