@@ -8,8 +8,10 @@ content read back.  Batch reports read the same tables directly.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from emberlake import session
 from emberlake.operators import orders as ops
@@ -26,24 +28,34 @@ def _prepare(spark: SparkSession, job: str) -> str:
     return session.run_dir(spark, job)
 
 
-def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.read_log_stream(spark, stream_path(data_dir, "order_log"))
+# --- streaming runs -----------------------------------------------------------------------
 
 
-# --- streaming runs -----------------------------------------------------------------------
+def _stream_log(spark: SparkSession, data_dir: str, out: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Run the query that ``start`` makes of a log stream over the whole order log, so that no record is late.
+
+    A log that fits one micro-batch is read as it is; a larger one is worked off in the order of record time.
+    """
+    log = read_table(spark, data_dir, "order_log")
+
+    def run(path: str) -> StreamingQuery:
+        return start(S.read_log_stream(spark, path, max_files_per_trigger=None))
+
+    if log.count() <= S.RECORDS_PER_STEP:
+        S.finish(run(stream_path(data_dir, "order_log")))
+    else:
+        S.work_off(spark, log, "timestamp", f"{out}/backlog", run)
 
 
 def tumbling_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "tumbling_order_totals")
-    q = S.write_changelog(S.tumbling_totals(_log_stream(spark, data_dir)), f"{out}/changes", f"{out}/checkpoint")
-    S.finish(q)
+    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.tumbling_totals(log), f"{out}/changes", f"{out}/checkpoint"))
     return S.latest_versions(spark, f"{out}/changes", WINDOW_KEYS)
 
 
 def sliding_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "sliding_order_totals")
-    q = S.write_changelog(S.sliding_totals(_log_stream(spark, data_dir)), f"{out}/changes", f"{out}/checkpoint")
-    S.finish(q)
+    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.sliding_totals(log), f"{out}/changes", f"{out}/checkpoint"))
     return S.latest_versions(spark, f"{out}/changes", WINDOW_KEYS)
 
 
@@ -70,22 +82,20 @@ def feed_to_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "order_session_windows")
-    q = S.write_files(S.user_sessions(_log_stream(spark, data_dir)), f"{out}/sessions", f"{out}/checkpoint")
-    S.finish(q)
+    _stream_log(spark, data_dir, out, lambda log: S.write_files(S.user_sessions(log), f"{out}/sessions", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/sessions")
 
 
 def closed_window_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "closed_window_sink")
-    q = S.write_files(S.closed_window_sums(_log_stream(spark, data_dir)), f"{out}/windows", f"{out}/checkpoint")
-    S.finish(q)
+    _stream_log(spark, data_dir, out, lambda log: S.write_files(S.closed_window_sums(log), f"{out}/windows", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/windows")
 
 
 def order_log_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "order_log_to_table")
-    q = S.write_files(S.order_table(_log_stream(spark, data_dir)), f"{out}/orders", f"{out}/checkpoint", ["event_date"])
-    S.finish(q)
+    log = S.read_log_stream(spark, stream_path(data_dir, "order_log"))
+    S.finish(S.write_files(S.order_table(log), f"{out}/orders", f"{out}/checkpoint", ["event_date"]))
     return spark.read.parquet(f"{out}/orders").select(
         "partition", "offset", "timestamp", "event_date", "order_id", "user_id", "product_id", "quantity"
     )
@@ -93,16 +103,13 @@ def order_log_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "order_session_labels")
-    q = S.write_files(S.session_labels(_log_stream(spark, data_dir)), f"{out}/labels", f"{out}/checkpoint")
-    S.finish(q)
+    _stream_log(spark, data_dir, out, lambda log: S.write_files(S.session_labels(log), f"{out}/labels", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/labels")
 
 
 def session_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "session_order_totals")
-    totals = S.session_totals(_log_stream(spark, data_dir))
-    q = S.write_changelog(totals, f"{out}/changes", f"{out}/checkpoint")
-    S.finish(q)
+    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.session_totals(log), f"{out}/changes", f"{out}/checkpoint"))
     return S.latest_versions(spark, f"{out}/changes", ["session_id", "user_id"])
 
 

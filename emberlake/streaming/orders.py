@@ -15,11 +15,13 @@ operators, and writes to a checkpointed sink:
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emberlake import schemas
@@ -34,6 +36,7 @@ SESSION_TIMEOUT = "1 hour"
 # What one micro-batch takes at most, so that a backlog is worked off in steps of bounded size.
 FILES_PER_BATCH = 64
 OFFSETS_PER_BATCH = 20_000_000
+RECORDS_PER_STEP = 20_000_000
 
 
 # --- sources --------------------------------------------------------------------
@@ -123,6 +126,30 @@ def finish(query) -> None:
         raise error
 
 
+def work_off(
+    spark: SparkSession, rows: DataFrame, by: str, folder: str, start: Callable[[str], StreamingQuery],
+    records: int | None = None, least_steps: int = 1,
+) -> None:
+    """Stream stored rows in the order of column ``by``, in micro-batches of about ``records`` rows.
+
+    A watermark drops what lies behind earlier batches, so stored rows that
+    arrive in any other order, such as that of their files, lose some of them.
+    Here every micro-batch lies wholly after the one before, and rows with equal ``by`` share one.
+
+    The rows are dealt to ranges once (``folder/steps``).  Then each range is
+    put into ``folder/feed`` and ``start(feed)`` runs a query over what is new there; it has
+    to keep one checkpoint, take all new files at once, and stop when it has.
+    """
+    n = max(least_steps, -(-rows.count() // (records or RECORDS_PER_STEP)))
+    tasks = n * max(1, min(64, (records or RECORDS_PER_STEP) // 500_000))
+    dealt = rows.repartitionByRange(tasks, by).withColumn("step", F.floor(F.spark_partition_id() * n / tasks).cast("int"))
+    dealt.write.partitionBy("step").parquet(f"{folder}/steps")
+    steps = spark.read.schema(dealt.schema).parquet(f"{folder}/steps")
+    for step in range(n):
+        steps.where(F.col("step") == step).drop("step").write.mode("append").parquet(f"{folder}/feed")
+        finish(start(f"{folder}/feed"))
+
+
 # --- windowed aggregates -----------------------------------------------------------------
 
 

@@ -4,11 +4,14 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberlake import schemas
 from emberlake.operators import orders as ops
+from emberlake.plans import order_jobs
 from emberlake.streaming import orders as S
+from tests.support import spark_rows
 
 BASE = dt.datetime(2024, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -65,6 +68,33 @@ def test_stream_labels_equal_batch_labels(spark, data_root):
     assert batch.select(*key).exceptAll(stream.select(*key)).count() == 0
 
 
+STREAMED = {
+    "tumbling_order_totals": order_jobs.tumbling_order_totals,
+    "sliding_order_totals": order_jobs.sliding_order_totals,
+    "order_session_windows": order_jobs.order_session_windows,
+    "closed_window_sink": order_jobs.closed_window_sink,
+    "order_session_labels": order_jobs.order_session_labels,
+    "session_order_totals": order_jobs.session_order_totals,
+}
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, data_root):
+    """The order log dealt to 200 files, each with records of all times."""
+    folder = tempfile.mkdtemp(prefix="many-")
+    log = spark.read.parquet(str(data_root / "sf0.001" / "order_log.parquet"))
+    log.repartition(200, F.xxhash64("partition", "offset")).write.parquet(f"{folder}/order_log.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("records", [20_000_000, 400])
+@pytest.mark.parametrize("name", STREAMED)
+def test_streams_give_the_same_rows_for_any_files_and_steps(spark, data_root, many_files, monkeypatch, name, records):
+    once = STREAMED[name](spark, str(data_root / "sf0.001"))
+    monkeypatch.setattr(S, "RECORDS_PER_STEP", records)
+    assert spark_rows(STREAMED[name](spark, many_files)) == spark_rows(once)
+
+
 def test_closed_windows_only(spark):
     log = _log(spark, [("u1", "a", 1, 0), ("u1", "b", 2, 1800 * 3)])
     src = _stream_folder(spark, log)
