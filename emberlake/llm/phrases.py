@@ -19,6 +19,7 @@ counted, and all results rest on these counts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -120,10 +121,20 @@ def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"lang": pa.array([language]), "words": encoded, "shard": pa.array([turn % SHARDS], type=pa.int32())})
 
 
-def _counted(now: np.ndarray, before: np.ndarray, longest: int, single: bool):
+def _packed(table: np.ndarray) -> bytes:
+    """A table as it is sent to the tasks; few phrases take little room."""
+    return zlib.compress(table.tobytes(), 1)
+
+
+def _unpacked(table: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(table), dtype=np.uint8)
+
+
+def _counted(now: bytes, before: bytes, longest: int, single: bool):
     """Counts the phrases whose parts are marked ``now`` but weren't ``before``, and single words if asked to."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked, counted = _unpacked(now), _unpacked(before)
         for batch in batches:
             for language, encoded in zip(batch.column("lang").to_pylist(), batch.column("words")):
                 active = None
@@ -131,7 +142,7 @@ def _counted(now: np.ndarray, before: np.ndarray, longest: int, single: bool):
                     used = keys[whole & active] if active is not None else keys if single else keys[:0]
                     key, n = np.unique(used, return_counts=True)
                     yield pa.record_batch({"key": pa.array(key.view(np.int64)), "n": pa.array(n.astype(np.int64))})
-                    active = _parts_marked(now, keys, whole) & ~_parts_marked(before, keys, whole)
+                    active = _parts_marked(marked, keys, whole) & ~_parts_marked(counted, keys, whole)
 
     return counts
 
@@ -154,7 +165,7 @@ def frequent_marks(corpus: DataFrame, least: int, longest: int) -> np.ndarray:
         if step >= SHARDS and np.array_equal(before, tables[-1]):
             break
         shard = corpus.where(F.col("shard") == step % SHARDS).select("lang", "words")
-        seen = shard.mapInArrow(_counted(tables[-1], before, longest, single=step < SHARDS), "key long, n long")
+        seen = shard.mapInArrow(_counted(_packed(tables[-1]), _packed(before), longest, single=step < SHARDS), "key long, n long")
         seen = seen.withColumn("since", F.lit(step))
         total = (seen if pending is None else seen.union(pending)).groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         total = checkpointed(total)
@@ -164,10 +175,11 @@ def frequent_marks(corpus: DataFrame, least: int, longest: int) -> np.ndarray:
     return tables[-1]
 
 
-def _named(table: np.ndarray, longest: int):
+def _named(packed: bytes, longest: int):
     """Counts the texts of the phrases in the table."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _unpacked(packed)
         for language, buffer in _by_language(batches):
             marks, start, end = words(buffer)
             data = buffer.tobytes()
@@ -197,7 +209,7 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int) -> tuple[Da
     rows.mapInArrow(_encoded, columns).write.option("compression", "zstd").partitionBy("shard").parquet(path)
     corpus = spark.read.schema(columns).parquet(path)
     table = frequent_marks(corpus, least, longest)
-    counted = rows.mapInArrow(_named(table, longest), "lang string, phrase string, size int, f long")
+    counted = rows.mapInArrow(_named(_packed(table), longest), "lang string, phrase string, size int, f long")
     found = counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
     totals = corpus.groupBy("lang").agg((F.sum(F.length("words")) / 8).cast("long").alias("n"))
     return checkpointed(found), totals
