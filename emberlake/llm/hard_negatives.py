@@ -164,9 +164,9 @@ def hard_negatives(
     rows, _, size = integer_vectors(embeddings.where(F.col("label").isNotNull()), scale)
     anchors = rows.where(F.col("vec_id") % every == 0)
     everything = F.array(F.lit(-LIMIT), F.lit(LIMIT))
-    same_label = F.col("label").alias("group")
     best = _in_windows(
-        rows.select("*", same_label), anchors.select("*", same_label, everything.alias("wanted")), size, positives, unlike=False
+        rows.withColumn("group", F.col("label")), anchors.select(F.col("label").alias("group"), "vec_id", "label", "vector", everything.alias("wanted")),
+        size, positives, unlike=False,
     )
     # Which scores fit is decided in decimals, as products may pass 64 bits.
     share = "cast({0}(cast(score as decimal(20, 0)) * {1} / 100) as bigint)"
@@ -179,11 +179,7 @@ def hard_negatives(
     )
     windows = best.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.sort_array(F.collect_list(F.struct("slot", "low", "high"))).alias("w"))
     wanted = F.flatten(F.transform("w", lambda w: F.array(w["low"], w["high"])))
-    found = _in_windows(
-        rows.select("*", F.lit(0).cast("long").alias("group")),
-        anchors.join(windows, "vec_id").select("vec_id", "label", "vector", F.lit(0).cast("long").alias("group"), wanted.alias("wanted")),
-        size, negatives, unlike=True,
-    )
+    found = _in_windows(rows, anchors.join(windows, "vec_id").withColumn("wanted", wanted), size, negatives, unlike=True)
     return (
         found.withColumnRenamed("query_id", "anchor_id")
         .join(best, ["anchor_id", "slot"])

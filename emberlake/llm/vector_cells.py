@@ -26,9 +26,9 @@ KEY = ["group", "block", "part"]
 
 
 def integer_vectors(embeddings: DataFrame, scale: int) -> tuple[DataFrame, int, int]:
-    """``vec_id, label, vector``, how many rows there are, and the length of all vectors.
+    """``group, vec_id, label, vector``, how many rows there are, and the length of all vectors.
 
-    Every component becomes ``floor(scale * x)``.  Left out are rows without an
+    All rows are in group 0.  Every component becomes ``floor(scale * x)``.  Left out are rows without an
     id, with a null vector, with a component that is null or not finite, and
     with numbers so large that products might not fit 64 bits.  Shorter vectors
     are filled up with zeros.  Of rows that share an id, the one with the least
@@ -43,7 +43,7 @@ def integer_vectors(embeddings: DataFrame, scale: int) -> tuple[DataFrame, int,
         F.transform(exact, lambda x: F.floor(x * scale)).alias("vector"),
     )
     one = rows.where(square < float(LIMIT)).groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("row"))
-    rows = checkpointed(one.select("vec_id", "row.*"))
+    rows = checkpointed(one.select(F.lit(0).cast("long").alias("group"), "vec_id", "row.*"))
     n, size = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(size) - F.size("vector")))
     return rows.withColumn("vector", filled), n, size
