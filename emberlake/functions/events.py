@@ -53,12 +53,16 @@ def parse_json_once(df: DataFrame, text: Column) -> DataFrame:
     """Add ``_v``, the text parsed once as VARIANT; null unless all of it is one JSON value.
 
     The parser stops after the first value and ignores what follows, so the
-    text is parsed as the first of two list items.
+    text is parsed as the first of two list items.  One generator does it all,
+    for the reason that ``with_columns_once`` tells.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END_OF_TEXT}"]')))
-    whole = f"try_variant_get(_list, '$[1]', 'string') = '{_END_OF_TEXT}'"
-    parsed = with_columns_once(df, _list=listed)
-    return with_columns_once(parsed, _v=F.expr(f"CASE WHEN {whole} THEN variant_get(_list, '$[0]', 'variant') END")).drop("_list")
+
+    def first(both: Column) -> Column:
+        whole = F.try_variant_get(both, "$[1]", "string") == _END_OF_TEXT
+        return F.struct(F.when(whole, F.variant_get(both, "$[0]", "variant")).alias("_v"))
+
+    return df.select("*", F.inline(F.transform(F.array(listed), first)))
 
 
 def parse_lines(df: DataFrame, line: str = "line") -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake import schemas
 from emberlake.functions import events as E
 
+GOLD_COLUMNS = [f.name for f in schemas.GOLD_EVENT.fields]
 # The gold attribute list type.
 ATTRIBUTES_DDL = "array<struct<key:string,int_value:int,float_value:float,string_value:string,bool_value:boolean>>"
 # Nominal size of the theta sketches behind the approximate distinct counts:
@@ -122,16 +124,15 @@ def unique_events(lines: DataFrame) -> DataFrame:
     """One row per event id: the delivery with the least (src_path, line_no), with
     the number of deliveries and of their distinct texts.
 
-    Equal lines are combined first, so each text is parsed and shuffled once
-    however often it was sent.
+    Texts are told apart by their digest, so lines themselves are never shuffled.
     """
-    texts = lines.groupBy("line").agg(F.min(F.struct("src_path", "line_no")).alias("first"), F.count(F.lit(1)).alias("n"))
-    kept = F.struct("first", F.col("ev_event_type").alias("event_type"), F.col("ev_time").alias("timestamp"), F.col("ev_user_id").alias("user_id"))
-    ids = E.usable_events(texts).groupBy(F.col("ev_event_id").alias("event_id")).agg(
-        F.min(kept).alias("kept"), F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("versions")
+    kept = F.struct("src_path", "line_no", F.col("ev_event_type").alias("event_type"), F.col("ev_time").alias("timestamp"), F.col("ev_user_id").alias("user_id"))
+    texts = E.usable_events(lines).groupBy(F.col("ev_event_id").alias("event_id"), F.unhex(F.sha2("line", 256)).alias("text")).agg(
+        F.min(kept).alias("kept"), F.count(F.lit(1)).alias("n")
     )
+    ids = texts.groupBy("event_id").agg(F.min("kept").alias("kept"), F.sum("n").alias("deliveries"), F.count(F.lit(1)).alias("versions"))
     return ids.select(
-        "event_id", "kept.event_type", "kept.timestamp", "kept.user_id", "kept.first.src_path", "kept.first.line_no", "deliveries", "versions"
+        "event_id", "kept.event_type", "kept.timestamp", "kept.user_id", "kept.src_path", "kept.line_no", "deliveries", "versions"
     )
 
 
@@ -173,21 +174,16 @@ def player_activity_by_country(lines: DataFrame, players: DataFrame) -> DataFram
     )
 
 
-def with_gold_columns(lines: DataFrame) -> DataFrame:
-    """Parse raw lines and add the typed gold columns and the quarantine reason.
-
-    Adds ``gold_attributes`` and ``reason`` (null for a good line) next to the
-    event columns of ``with_event_columns``.
-    """
+def with_gold_columns(lines: DataFrame, int_type: str = "int", float_type: str = "float") -> DataFrame:
+    """Every raw line, parsed and typed once: its file and line number, the event in the gold
+    layout with numbers in slots of the given types, and for a bad line its text and ``reason``."""
     ev = E.with_attribute_columns(E.with_event_columns(lines))
-    ev = E.with_columns_once(ev, gold_attributes=E.typed_attributes())
-    return E.with_columns_once(ev, reason=E.quarantine_reason())
-
-
-def gold_rows(parsed: DataFrame, extra: tuple | list = ()) -> DataFrame:
-    """Good lines of ``with_gold_columns`` in the gold event layout, plus any ``extra`` input columns."""
-    good = parsed.where(F.col("reason").isNull())
-    return good.select(
+    ev = E.with_columns_once(ev, gold_attributes=E.typed_attributes(int_type=int_type, float_type=float_type))
+    return E.with_columns_once(ev, reason=E.quarantine_reason()).select(
+        "src_path",
+        "line_no",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        "reason",
         F.col("ev_event_id").alias("event_id"),
         F.col("ev_event_type").alias("event_type"),
         F.col("ev_time").alias("timestamp"),
@@ -197,10 +193,14 @@ def gold_rows(parsed: DataFrame, extra: tuple | list = ()) -> DataFrame:
         E.text_field("device").alias("device"),
         E.text_field("ip_address").alias("ip_address"),
         F.col("gold_attributes").alias("event_attribute"),
-        *extra,
     )
 
 
+def gold_rows(parsed: DataFrame, extra: tuple | list = ()) -> DataFrame:
+    """Good lines of ``with_gold_columns`` in the gold event layout, plus ``src_path`` or ``line_no`` if asked for."""
+    return parsed.where(F.col("reason").isNull()).select(*GOLD_COLUMNS, *extra)
+
+
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
     """Bad lines of ``with_gold_columns`` with the first reason they fail."""
     return parsed.where(F.col("reason").isNotNull()).select("src_path", "line_no", "line", "reason")

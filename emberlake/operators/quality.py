@@ -6,7 +6,10 @@ distributed job of the same cost as a count, whatever the table's size.
 
 from __future__ import annotations
 
+import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ PLAYER_KEY = "user_id"
 # Default pattern of a landed bronze-zone event file, matched from the path's start.
 LANDED_PATTERN = r"bronze-zone/event_info/\d{4}/\d{2}/\d{2}/[A-Za-z0-9\-]+\.json"
 
+# Files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 16
+
 CHECK_SCHEMA = "check string, passed boolean, violations bigint"
 
 
@@ -108,3 +114,30 @@ def schema_check(spark: SparkSession, found: T.StructType, expected: T.StructTyp
     names = list(exp) + [n for n in got if n not in exp]
     rows = [(n, exp.get(n), got.get(n), exp.get(n) is not None and exp.get(n) == got.get(n)) for n in names]
     return spark.createDataFrame(rows, "field string, expected_type string, found_type string, passed boolean")
+
+
+def dataset_schema_check(spark: SparkSession, path: str, expected: T.StructType, ignored: tuple[str, ...] = ()) -> DataFrame:
+    """``schema_check`` of every file of a Parquet dataset, with its partition folders as columns.
+
+    A field passes only if all files have it with the expected type.  Where one file
+    differs, ``found_type`` is the type of the first that does, null if it lacks the field.
+    Fields named in ``ignored`` may be there.  Only footers are read, several at a time, and each
+    distinct schema is compared once.
+    """
+    dataset = spark.read.parquet(path)
+    files = [unquote(file) for file in dataset.inputFiles()]
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        found = dict.fromkeys(pool.map(lambda file: spark.read.parquet(file).schema.json(), files))
+    types: dict[str, list[str | None]] = {}
+    schemas = [{f.name: f.dataType.simpleString() for f in T.StructType.fromJson(json.loads(text)).fields} for text in found]
+    folders = {f.name: f.dataType.simpleString() for f in dataset.schema.fields if not any(f.name in fields for fields in schemas)}
+    wanted = {f.name: f.dataType.simpleString() for f in expected.fields}
+    for name in dict.fromkeys([*wanted, *folders, *(name for fields in schemas for name in fields)]):
+        types[name] = [(folders | fields).get(name) for fields in schemas or [{}]]
+    rows = []
+    for name, each in types.items():
+        if name not in ignored:
+            want = wanted.get(name)
+            differing = [t for t in each if t != want]
+            rows.append((name, want, differing[0] if differing else want, want is not None and not differing))
+    return spark.createDataFrame(rows, "field string, expected_type string, found_type string, passed boolean")

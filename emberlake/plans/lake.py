@@ -10,9 +10,14 @@ what it wrote, read back.
 from __future__ import annotations
 
 import argparse
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,9 +25,10 @@ from emberlake import schemas, session
 from emberlake.functions import events as E
 from emberlake.operators import events as ops
 from emberlake.operators import quality
+from emberlake.sources.storage import remove_own
 from emberlake.tables import read_table
 
-GOLD_COLUMNS = [f.name for f in schemas.GOLD_EVENT.fields]
+GOLD_COLUMNS = ops.GOLD_COLUMNS
 # Lineage kept in the incrementally merged gold table so that a landing day
 # can be replaced exactly on a rerun.
 LINEAGE = ["src_path", "line_no"]
@@ -44,10 +50,23 @@ def _write_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
     )
 
 
-def _write_dated(df: DataFrame, path: str) -> None:
+def write_dated(df: DataFrame, path: str) -> None:
     _write_partitions(df, path, schemas.GOLD_PARTITIONS)
 
 
+@contextmanager
+def typed_lines(lines: DataFrame, int_type: str = "int", float_type: str = "float") -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The good lines as gold rows with their ``LINEAGE``, and the bad ones with their reason.
+
+    The lines are parsed once, and the typed rows kept until both parts have been used.
+    """
+    typed = ops.with_gold_columns(lines, int_type, float_type).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield ops.gold_rows(typed, extra=LINEAGE), ops.quarantined_rows(typed)
+    finally:
+        typed.unpersist()
+
+
 def load_events_to_gold(lines: DataFrame, gold_path: str, quarantine_path: str, lineage: tuple[str, ...] = ()) -> None:
     """Type raw lines into gold and set bad lines aside with their reason.
 
@@ -55,16 +74,9 @@ def load_events_to_gold(lines: DataFrame, gold_path: str, quarantine_path: str,
     same input adds nothing and other dates stay untouched.  ``lineage`` names
     columns of the lines that gold keeps.
     """
-    parsed = ops.with_gold_columns(lines)
-    _write_dated(ops.gold_rows(parsed, extra=lineage), gold_path)
-    (
-        ops.quarantined_rows(parsed)
-        .withColumn("landed", folder_landing_date(F.col("src_path")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("landed")
-        .parquet(quarantine_path)
-    )
+    with typed_lines(lines) as (good, bad):
+        write_dated(good.select(*GOLD_COLUMNS, *lineage), gold_path)
+        _write_partitions(bad.withColumn("landed", folder_landing_date(F.col("src_path"))), quarantine_path, ["landed"])
 
 
 def dataset_exists(spark: SparkSession, path: str) -> bool:
@@ -119,18 +131,6 @@ def read_by_type_and_user(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BY_TYPE_USER).parquet(path)
 
 
-def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The event files that ``land_bronze`` wrote, as raw lines with their source path.
-
-    Text files carry no line numbers, so ``line_no`` is null.
-    """
-    day = F.make_date("year", "month", "day")
-    path = F.concat(F.lit("data/"), F.date_format(day, "yyyy-MM-dd"), F.lit("/"), F.col("file").cast("string"))
-    return spark.read.text(bronze_path).select(
-        path.alias("src_path"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
-    )
-
-
 def read_event_files(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of all ``*.json`` files below ``folder``, as they arrive from the game servers."""
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
@@ -148,41 +148,61 @@ def folder_landing_date(path):
     return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
-def _gold_rows_with_lineage(lines: DataFrame) -> DataFrame:
-    return ops.gold_rows(ops.with_gold_columns(lines), extra=LINEAGE)
+def in_partitions(rows: DataFrame, partitions: list[str], wanted: list[Row]) -> DataFrame:
+    """Rows of a stored dataset in the partitions ``wanted``; no other partition is read."""
+    key = F.concat_ws("/", *[F.col(p).cast("string") for p in partitions])
+    return rows.where(key.isin(["/".join(str(w[p]) for p in partitions) for w in wanted]))
+
+
+def replace_partitions(rows: DataFrame, path: str, partitions: list[str], touched: list[Row]) -> None:
+    """Put ``rows`` in place of all that the partitions ``touched`` held.
+
+    The rows may come from these very partitions, so they are checkpointed to the shared folder first.  A
+    partition left without rows is replaced by an empty file.
+    """
+    session.shared_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    _write_partitions(rows, path, partitions)
+    filled = {tuple(r) for r in rows.select(*partitions).distinct().collect()}
+    for place in touched:  # at most one per calendar date
+        if tuple(place[p] for p in partitions) not in filled:
+            folder = "/".join(f"{p}={place[p]}" for p in partitions)
+            rows.drop(*partitions).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def merge_files(spark: SparkSession, new: DataFrame, files: DataFrame, path: str, partitions: list[str]) -> None:
     """Put the rows ``new`` of ``files`` (``src_path``) in place of what the dataset held of these files.
 
-    Every partition that the new rows touch, or that holds rows of an earlier
-    load of the same files, is rebuilt as its other rows plus the new ones.  So
-    no row of another file is lost, and loading the same files again changes
-    nothing.  A partition left without rows is replaced by an empty file.
-    The rebuilt partitions are checkpointed to the shared folder before they
-    replace the old ones, cutting the read-then-overwrite cycle.
+    A ledger beside the data (``path/_files``) tells which partitions a file has gone
+    to.  Those and the ones that the new rows touch are rebuilt as their other
+    rows plus the new ones; all others aren't even read.  So no row of
+    another file is lost, and loading the same files again changes nothing.
+    The ledger is written first: a run that breaks off leaves needless entries, never missing ones.
     """
-    session.shared_dir(spark)
+    ledger = f"{path}/_files"
+    places = new.select("src_path", *partitions).distinct().persist(StorageLevel.DISK_ONLY)
+    touched = places.select(*partitions)
+    if dataset_exists(spark, ledger):
+        touched = touched.union(spark.read.parquet(ledger).join(files, "src_path", "left_semi").select(*partitions))
+    touched = touched.distinct().collect()  # at most one per calendar date
+    places.write.mode("append").parquet(ledger)
+    places.unpersist()
     if not dataset_exists(spark, path):
         _write_partitions(new, path, partitions)
         return
-    existing = spark.read.parquet(path)
-    replaced = existing.join(files, "src_path", "left_semi").select(*partitions)
-    touched = new.select(*partitions).union(replaced).distinct()
-    kept = existing.join(touched, partitions, "left_semi").join(files, "src_path", "left_anti")
-    merged = kept.select(*new.columns).unionByName(new).checkpoint(eager=True)
-    emptied = touched.join(merged.select(*partitions).distinct(), partitions, "left_anti").collect()
-    _write_partitions(merged, path, partitions)
-    for date in emptied:  # at most one per calendar date
-        folder = "/".join(f"{name}={date[name]}" for name in partitions)
-        merged.drop(*partitions).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+    kept = in_partitions(spark.read.parquet(path), partitions, touched).join(files, "src_path", "left_anti")
+    replace_partitions(kept.select(*new.columns).unionByName(new), path, partitions, touched)
 
 
 def merge_landing_day(spark: SparkSession, lines: DataFrame, gold_path: str, landing_day: str) -> None:
     """Merge the files landed on ``landing_day`` into the incremental gold table,
     each good line into its own event date."""
-    day_lines = lines.where(folder_landing_date(F.col("src_path")) == F.lit(landing_day).cast("date"))
-    merge_files(spark, _gold_rows_with_lineage(day_lines), day_lines.select("src_path").distinct(), gold_path, schemas.GOLD_PARTITIONS)
+    _merge_into_gold(spark, lines.where(folder_landing_date(F.col("src_path")) == F.lit(landing_day).cast("date")), gold_path)
+
+
+def _merge_into_gold(spark: SparkSession, lines: DataFrame, gold_path: str) -> None:
+    with typed_lines(lines) as (good, _):
+        merge_files(spark, good, lines.select("src_path").distinct(), gold_path, schemas.GOLD_PARTITIONS)
 
 
 def add_event_files(spark: SparkSession, lines: DataFrame, out: str) -> None:
@@ -193,42 +213,102 @@ def add_event_files(spark: SparkSession, lines: DataFrame, out: str) -> None:
     """
     dated = lines.where(E.landing_date(F.col("src_path")).isNotNull())
     land_bronze(dated, f"{out}/bronze")
-    files, parsed = dated.select("src_path").distinct(), ops.with_gold_columns(dated)
-    merge_files(spark, ops.gold_rows(parsed, extra=LINEAGE), files, f"{out}/gold", schemas.GOLD_PARTITIONS)
-    rejected = ops.quarantined_rows(parsed).withColumn("landed", E.landing_date(F.col("src_path")))
-    merge_files(spark, rejected, files, f"{out}/quarantine", ["landed"])
+    files = dated.select("src_path").distinct()
+    with typed_lines(dated) as (good, bad):
+        merge_files(spark, good, files, f"{out}/gold", schemas.GOLD_PARTITIONS)
+        merge_files(spark, bad.withColumn("landed", E.landing_date(F.col("src_path"))), files, f"{out}/quarantine", ["landed"])
 
 
 def load_landed_before(spark: SparkSession, lines: DataFrame, gold_path: str, landing_day: str) -> None:
     """Initial incremental gold: every dated file landed before ``landing_day``, in one job."""
-    before = lines.where(folder_landing_date(F.col("src_path")) < F.lit(landing_day).cast("date"))
-    _write_dated(_gold_rows_with_lineage(before), gold_path)
+    _merge_into_gold(spark, lines.where(folder_landing_date(F.col("src_path")) < F.lit(landing_day).cast("date")), gold_path)
 
 
 # --- bronze landing and snapshots ----------------------------------------------------
 
 
-def land_bronze(lines: DataFrame, bronze_path: str, prefix: str = E.BRONZE_PREFIX) -> DataFrame:
-    """Land every line of dated files unchanged under year=/month=/day=/file= folders of
-    their landing date, and return the manifest of files (undated ones rejected).
+LANDED_TEXT = "value string, delivery string, year int, month int, day int, file string"
+LANDED_FOLDERS = ["delivery", "year", "month", "day", "file"]
+
 
-    Landing a file again replaces it; the day's other files stay."""
-    ld = E.landing_date(F.col("src_path"))
+def land_bronze(
+    lines: DataFrame, bronze_path: str, prefix: str = E.BRONZE_PREFIX, accept: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Land every line of dated files unchanged, below the folders of their landing date, and
+    return the manifest of files (undated ones rejected).
+
+    The files of one call are a delivery, which lands as a whole or not at all.
+    They are written below a folder of their own with their whole source path, so
+    files with one name in different folders stay apart.  ``accept`` may look at the
+    written lines (``LANDED_TEXT``) and raise an error to refuse them.  Only the
+    commit mark at the end makes readers see the delivery.  If anything fails before, all that
+    was written is removed and the error raised; a killed run leaves files that no reader looks at.
+    Landing a file again replaces it.
+    """
+    spark = lines.sparkSession
+    delivery = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    folder, manifest_folder = f"{bronze_path}/delivery={delivery}", f"{bronze_path}/_manifest/delivery={delivery}"
+    day = E.landing_date(F.col("src_path"))
     landed = lines.where(E.landed_path(F.col("src_path"), prefix).isNotNull()).select(
-        F.col("line").alias("value"),
-        F.date_format(ld, "yyyy").alias("year"),
-        F.date_format(ld, "MM").alias("month"),
-        F.date_format(ld, "dd").alias("day"),
-        F.regexp_extract("src_path", "[^/]*$", 0).alias("file"),
+        F.col("line").alias("value"), F.date_format(day, "yyyy").alias("year"), F.date_format(day, "MM").alias("month"),
+        F.date_format(day, "dd").alias("day"), F.col("src_path").alias("file"),
     )
+    try:
+        landed.hint("rebalance", *LANDED_FOLDERS[1:]).write.partitionBy(*LANDED_FOLDERS[1:]).text(folder)
+        ops.landing_manifest(lines, prefix).write.parquet(manifest_folder)
+        if accept is not None:
+            accept(landed_text(spark, bronze_path).where(F.col("delivery") == delivery))
+        # One row is one file, which appears at once.
+        spark.range(1, numPartitions=1).select(F.lit(delivery).alias("delivery")).write.mode("append").parquet(f"{bronze_path}/_commits")
+    except BaseException:
+        remove_own(spark, folder)
+        remove_own(spark, manifest_folder)
+        raise
+    return spark.read.parquet(manifest_folder)
+
+
+def landed_text(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """All lines in the bronze zone with the folders that they lie in."""
+    return spark.read.schema(LANDED_TEXT).option("lineSep", "\n").text(bronze_path)
+
+
+def replace_landed(spark: SparkSession, lines: DataFrame, files: DataFrame, bronze_path: str) -> None:
+    """Put ``lines`` (``LANDED_TEXT``) in place of all lines of the stored ``files`` (``LANDED_FOLDERS``)."""
+    lines = lines.checkpoint(eager=True)
+    padded = [F.lpad(F.col(c).cast("string"), n, "0").alias(c) for c, n in (("year", 4), ("month", 2), ("day", 2))]
     (
-        landed.hint("rebalance", "year", "month", "day", "file")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month", "day", "file")
-        .text(bronze_path)
+        lines.select("value", "delivery", *padded, "file").hint("rebalance", *LANDED_FOLDERS)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LANDED_FOLDERS).text(bronze_path)
+    )
+    emptied = files.join(lines.select(*LANDED_FOLDERS).distinct(), LANDED_FOLDERS, "left_anti")
+    nothing = spark.createDataFrame([], "value string")
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for f in emptied.toLocalIterator():  # files that lose every line
+        folder = f"delivery={f['delivery']}/year={f['year']:04}/month={f['month']:02}/day={f['day']:02}/file={escape(f['file'])}"
+        nothing.write.mode("overwrite").text(f"{bronze_path}/{folder}")
+
+
+def landed_lines(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The lines of all committed deliveries (``LANDED_TEXT``), each file as it was landed last."""
+    if not dataset_exists(spark, f"{bronze_path}/_commits"):
+        return spark.createDataFrame([], LANDED_TEXT)
+    commits = sorted(r["delivery"] for r in spark.read.parquet(f"{bronze_path}/_commits").collect())  # one per delivery
+    lines = landed_text(spark, bronze_path).where(F.col("delivery").isin(commits))
+    files = spark.read.option("basePath", f"{bronze_path}/_manifest").parquet(*[f"{bronze_path}/_manifest/delivery={d}" for d in commits])
+    last = files.groupBy(F.col("src_path").alias("file")).agg(F.max("delivery").alias("last"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    if last.isEmpty():
+        return lines
+    return lines.join(last, (lines["file"] == last["file"]) & (lines["delivery"] < last["last"]), "left_anti")
+
+
+def read_landed(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The event files that ``land_bronze`` wrote, as raw lines with their source path.
+
+    Text files carry no line numbers, so ``line_no`` is null.
+    """
+    return landed_lines(spark, bronze_path).select(
+        F.col("file").alias("src_path"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line")
     )
-    return ops.landing_manifest(lines, prefix)
 
 
 def snapshot_json(players: DataFrame) -> DataFrame:
@@ -258,16 +338,16 @@ def run_lake(spark: SparkSession, lines: DataFrame, players: DataFrame, out: str
     """Snapshot the players, land the event files, load gold from what landed, check all
     three, and report each landing day.
 
-    Below ``out`` lie ``snapshot``, ``bronze``, ``manifest`` (undated files
-    included), ``gold``, ``quarantine``, ``checks`` and ``report``.  A day's report has its
+    Below ``out`` lie ``snapshot``, ``bronze`` (with its manifest), ``gold``,
+    ``quarantine``, ``checks`` and ``report``.  A day's report has its
     files and lines, the lines that reached gold and those rejected, and
     whether gold holds events of the day itself.
     """
     write_snapshot(players, f"{out}/snapshot")
-    land_bronze(lines, f"{out}/bronze").write.mode("overwrite").parquet(f"{out}/manifest")
+    manifest = land_bronze(lines, f"{out}/bronze")
     load_events_to_gold(read_landed(spark, f"{out}/bronze"), f"{out}/gold", f"{out}/quarantine", lineage=("src_path",))
-    manifest, gold = spark.read.parquet(f"{out}/manifest"), read_gold(spark, f"{out}/gold")
-    _lake_checks(spark, manifest, gold.drop("src_path"), out).write.mode("overwrite").parquet(f"{out}/checks")
+    gold = read_gold(spark, f"{out}/gold")
+    _lake_checks(spark, manifest, out).write.mode("overwrite").parquet(f"{out}/checks")
 
     def per_day(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(E.landing_date(F.col("src_path")).alias("landing_date")).agg(F.count(F.lit(1)).alias(name))
@@ -285,14 +365,14 @@ def run_lake(spark: SparkSession, lines: DataFrame, players: DataFrame, out: str
     return spark.read.parquet(f"{out}/report")
 
 
-def _lake_checks(spark: SparkSession, manifest: DataFrame, gold: DataFrame, out: str) -> DataFrame:
+def _lake_checks(spark: SparkSession, manifest: DataFrame, out: str) -> DataFrame:
     """``part, check, passed`` for the written snapshot, the landed paths and the gold schema."""
     fields = "user_id bigint, birthday date, sign_in_date date, sex string, country string"
     snapshot = spark.read.schema(fields).json(f"{out}/snapshot")
     found = {
         "snapshot": quality.table_check(snapshot),
         "paths": quality.landed_path_check(manifest),
-        "schema": quality.schema_check(spark, gold.schema, schemas.GOLD_EVENT).withColumnRenamed("field", "check"),
+        "schema": quality.dataset_schema_check(spark, f"{out}/gold", schemas.GOLD_EVENT, ignored=("src_path",)).withColumnRenamed("field", "check"),
     }
     snapshot_part, *rest = [rows.select(F.lit(part).alias("part"), "check", "passed") for part, rows in found.items()]
     for rows in rest:
@@ -325,7 +405,7 @@ def gold_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     out = session.run_dir(spark, "gold_schema_check")
     load_events_to_gold(lines, f"{out}/gold", f"{out}/quarantine")
-    return quality.schema_check(spark, read_gold(spark, f"{out}/gold").schema, schemas.GOLD_EVENT)
+    return quality.dataset_schema_check(spark, f"{out}/gold", schemas.GOLD_EVENT)
 
 
 def events_by_type_and_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,9 +441,7 @@ def bronze_landing(spark: SparkSession, data_dir: str, prefix: str = E.BRONZE_PR
     """Land the raw event files in the bronze zone and return the manifest."""
     lines = _lines(spark, data_dir)
     out = session.run_dir(spark, "bronze_landing")
-    manifest = land_bronze(lines, f"{out}/bronze", prefix)
-    manifest.write.mode("overwrite").parquet(f"{out}/manifest")
-    return spark.read.parquet(f"{out}/manifest")
+    return land_bronze(lines, f"{out}/bronze", prefix)
 
 
 def event_lake_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,7 +501,7 @@ def main(argv: list[str] | None = None) -> None:
         run_lake(spark, lines, spark.read.parquet(args.players), args.output)
         return
     load_events_to_gold(lines, f"{args.output}/gold", f"{args.output}/quarantine")
-    report = quality.schema_check(spark, read_gold(spark, f"{args.output}/gold").schema, schemas.GOLD_EVENT)
+    report = quality.dataset_schema_check(spark, f"{args.output}/gold", schemas.GOLD_EVENT)
     if report.where(~F.col("passed")).limit(1).count():
         raise SystemExit("written gold schema differs from the declared gold schema")
 

@@ -27,10 +27,47 @@ def lines(spark, files):
 def test_second_file_of_a_day_joins_the_first_in_bronze(spark, tmp_path):
     for name in ("events-1.json", "events-2.json", "events-2.json"):
         lake.land_bronze(lines(spark, {f"data/2024-03-02/{name}": [name, "x"]}), str(tmp_path / "bronze"))
-    landed = sorted(r["value"] for r in spark.read.text(str(tmp_path / "bronze")).select("value").collect())
+    landed = sorted(r["line"] for r in lake.read_landed(spark, str(tmp_path / "bronze")).collect())
     assert landed == ["events-1.json", "events-2.json", "x", "x"]
 
 
+def test_files_with_one_name_stay_apart_in_bronze(spark, tmp_path):
+    files = {f"data/2024-03-02/{folder}/e.json": [f"{folder} ", "", "\t"] for folder in ("a", "b")}
+    for _ in range(2):
+        lake.land_bronze(lines(spark, files), str(tmp_path / "bronze"))
+    found = [(r["src_path"], r["line"]) for r in lake.read_landed(spark, str(tmp_path / "bronze")).collect()]
+    assert sorted(found) == sorted((path, line) for path, body in files.items() for line in body)
+
+
+def test_a_refused_delivery_leaves_nothing(spark, tmp_path):
+    bronze = str(tmp_path / "bronze")
+    lake.land_bronze(lines(spark, {"data/2024-03-02/a.json": ["kept"]}), bronze)
+    before = sorted(str(p) for p in (tmp_path / "bronze").rglob("*"))
+
+    def refuse(written):
+        assert sorted(r["value"] for r in written.collect()) == ["new", "newer"]
+        raise ValueError("refused")
+
+    with pytest.raises(ValueError, match="refused"):
+        lake.land_bronze(lines(spark, {"data/2024-03-02/a.json": ["newer"], "data/2024-03-03/b.json": ["new"]}), bronze, accept=refuse)
+    assert sorted(str(p) for p in (tmp_path / "bronze").rglob("*")) == before
+    assert [r["line"] for r in lake.read_landed(spark, bronze).collect()] == ["kept"]
+
+
+def test_a_merge_reads_only_the_dates_it_touches(spark, tmp_path):
+    gold = str(tmp_path / "gold")
+    first = {f"data/2024-03-0{d}/e.json": [event(f"e{d}", f"2024-03-0{d}")] for d in (1, 2, 3)}
+    lake.merge_files(spark, lake.ops.gold_rows(lake.ops.with_gold_columns(lines(spark, first)), lake.LINEAGE),
+                     lines(spark, first).select("src_path").distinct(), gold, ["year", "month", "day"])
+    [untouched] = (tmp_path / "gold/year=2024/month=3/day=1").glob("*.parquet")
+    good = untouched.read_bytes()
+    footer = int.from_bytes(good[-8:-4], "little") + 8
+    untouched.write_bytes(good[:4] + b"\0" * (len(good) - 4 - footer) + good[-footer:])  # its rows can't be read any more
+    (untouched.parent / f".{untouched.name}.crc").unlink(missing_ok=True)
+    lake.merge_landing_day(spark, lines(spark, {"data/2024-03-03/e.json": [event("new", "2024-03-02")]}), gold, "2024-03-03")
+    assert sorted(r["event_id"] for r in lake.gold_for_dates(spark, gold, "2024-03-02", "2024-03-03").collect()) == ["e2", "new"]
+
+
 def test_quarantine_keeps_earlier_days(spark, tmp_path):
     gold, bad = str(tmp_path / "gold"), str(tmp_path / "bad")
     for day in ("2024-03-01", "2024-03-02", "2024-03-02"):

@@ -77,7 +77,7 @@ def test_added_files_keep_what_the_lake_holds(spark, tmp_path):
 
     def held():
         gold, bad = (spark.read.parquet(str(tmp_path / part)) for part in ("gold", "quarantine"))
-        bronze = spark.read.text(str(tmp_path / "bronze")).count()
+        bronze = lake.read_landed(spark, str(tmp_path / "bronze")).count()
         return sorted(r["event_id"] for r in gold.collect()), sorted(r["line"] for r in bad.collect()), bronze
 
     lake.add_event_files(spark, before, str(tmp_path))
