@@ -43,13 +43,17 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def matrix_cells(clusters: DataFrame, block_rows: int) -> DataFrame:
+def matrix_cells(clusters: DataFrame, block_rows: int, block_weight: int | None = None) -> DataFrame:
     """``node, cluster, block, i, j``: the cells of each cluster's pair matrix that a node takes part in.
 
     A cluster's nodes are dealt to blocks of about ``block_rows``; cell (i, j),
     i <= j, holds two blocks, so the size of a cell doesn't depend on its cluster.
+    With ``block_weight``, the ``weight`` of a block's nodes is about that at most too.
     """
-    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("n_blocks"))
+    n_blocks = F.count(F.lit(1)) / block_rows
+    if block_weight is not None:
+        n_blocks = F.greatest(n_blocks, F.sum("weight") / block_weight)
+    sizes = clusters.groupBy(F.col("component").alias("cluster")).agg(F.ceil(n_blocks).cast("int").alias("n_blocks"))
     return (
         clusters.join(sizes, F.col("component") == F.col("cluster"))
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))

@@ -19,6 +19,8 @@ Copies count once: sets are compared, not documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -32,14 +34,17 @@ from emberlake.llm.hashing import mixed, shingle_sets
 from emberlake.llm.vector_dedup import connected_rows
 from emberlake.tables import read_table
 
-#: Rows of one block of a cluster's matrix, and columns multiplied at a time.
+#: Rows of one block of a cluster's matrix, shingles in it, and columns multiplied at a time.
 BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1_000_000
 BLOCK_COLUMNS = 4096
 #: From so many column blocks on, blocks without n-grams don't count as agreement.
-#: That all agreeing blocks of a linked pair are empty is then next to impossible.
-FULL_BLOCKS = 8
-#: Ranges of a set's sketch, and the filled ranges from which a sketch is trusted.
-SKETCH, SKETCH_LEAST = 64, 32
+#: Such sets get some blocks more than linked ones can differ in, so that these agree on
+#: several, which can't all be empty.
+FULL_BLOCKS, SPARE_BLOCKS = 8, 6
+#: Ranges of a set's sketch, and the chance that two sets at the threshold are taken for unlike ones.
+#: Even among as many pairs as a trillion, none is lost.
+SKETCH, CHANCE = 64, 1e-15
 #: Signatures that a task gathers before it combines the equal ones.
 SIGNATURES_AT_ONCE = 1_000_000
 
@@ -53,8 +58,9 @@ def size_classes(largest: int, percent: int) -> np.ndarray:
 
 
 def _blocks(lows: np.ndarray, percent: int) -> np.ndarray:
-    """Column blocks for each size class: one more than linked sets can differ in."""
-    return 2 * (lows[1:] - 1) * (100 - percent) // (100 + percent) + 1
+    """Column blocks for each size class: at least one more than linked sets can differ in."""
+    least = 2 * (lows[1:] - 1) * (100 - percent) // (100 + percent) + 1
+    return np.where(least >= FULL_BLOCKS, least + SPARE_BLOCKS, least)
 
 
 def set_marks(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -109,11 +115,24 @@ def _table(drawn: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(drawn), dtype=np.uint8).reshape(len(drawn), SKETCH)
 
 
+@lru_cache
+def _least_equal(percent: int) -> np.ndarray:
+    """For each number of filled ranges, how many have to be equal: fewer happen by ``CHANCE`` only, at the threshold."""
+    share, least = percent / 100, []
+    for filled in range(SKETCH + 1):
+        chance, equal = 0.0, 0
+        while equal <= filled:
+            chance += comb(filled, equal) * share**equal * (1 - share) ** (filled - equal)
+            if chance > CHANCE:
+                break
+            equal += 1
+        least.append(equal)
+    return np.array(least)
+
+
 def _enough(filled: np.ndarray, equal: np.ndarray, percent: int) -> np.ndarray:
-    """Whether the share of equal ranges leaves the threshold possible; five deviations are allowed."""
-    share = percent / 100
-    slack = 5 * np.sqrt(share * (1 - share) * np.maximum(filled, 1))
-    return (filled < SKETCH_LEAST) | (equal >= share * filled - slack)
+    """Whether the number of equal ranges leaves the threshold possible."""
+    return equal >= _least_equal(percent)[filled]
 
 
 def _may_link(a: pd.Series, b: pd.Series, percent: int) -> pd.Series:
@@ -306,8 +325,9 @@ def similar_sets(documents: DataFrame, sets: DataFrame, width: int, percent: int
     drawn = sets.where("mark is not null").groupBy("mark").agg(F.first("sketch").alias("sketch"))
     agreeing = checkpointed(candidate_links(documents, width, percent))
     clusters = components(possible_pairs(agreeing, drawn, percent))
-    smallest = sets.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("id"))
-    cells = matrix_cells(clusters, BLOCK_ROWS).join(smallest, F.col("node") == F.col("mark")).select("id", "cluster", "i", "j")
+    smallest = sets.where("mark is not null").groupBy("mark").agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("weight"))
+    weighed = clusters.join(smallest, F.col("node") == F.col("mark")).select("node", "component", "weight")
+    cells = matrix_cells(weighed, BLOCK_ROWS, BLOCK_SHINGLES).join(smallest, F.col("node") == F.col("mark")).select("id", "cluster", "i", "j")
 
     def multiplied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["cluster", "i", "j"]):

@@ -70,8 +70,10 @@ def test_components_of_a_table(spark, data_root):
     assert {d: (r["n_shingles"], r["component_id"]) for d, r in found.items()} == plain_components(texts, 3, 90)
 
 
-def test_large_cluster_is_split_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 4)
+@pytest.mark.parametrize("rows,shingles", [(4, 10**6), (1024, 300)])
+def test_large_cluster_is_split_into_blocks(spark, monkeypatch, rows, shingles):
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", rows)
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", shingles)
     base = [f"w{i}" for i in range(100)]
     texts = [" ".join([*base[:i], f"x{i}", *base[i + 1 :]]) for i in range(0, 100, 9)] + [" ".join(base)]
     found = by_id(ngram_join.near_duplicates(documents(spark, texts), 3, 90))
@@ -107,3 +109,19 @@ def test_shingles_of_long_texts_do_not_depend_on_buffers():
     text = " ".join(f"word{i}" for i in range(300_000)).encode()
     shingles, bounds = shingle_sets([b"x y", text, text[:50]], 3)
     assert np.diff(bounds).tolist() == [1, 299_998, len(plain_set(text[:50].decode(), 3))]
+
+
+def test_sets_at_the_threshold_are_not_taken_for_unlike():
+    """Many random pairs that just reach the threshold pass both tests that come before the comparison."""
+    rng = np.random.default_rng(8)
+    for percent, size in ((80, 45), (90, 200), (80, 900)):
+        differing = 2 * size * (100 - percent) // (100 + percent) // 2
+        for _ in range(300):
+            pool = np.sort(rng.integers(0, 2**64 - 1, size + differing, dtype=np.uint64))
+            own = rng.permutation(size + differing)[: 2 * differing]
+            pair = [np.delete(pool, own[:differing]), np.delete(pool, own[differing:])]
+            bounds = np.array([0, size, 2 * size])
+            mark, owner = ngram_join.signatures(np.concatenate(pair), bounds, percent)
+            assert set(mark[owner == 0]) & set(mark[owner == 1])
+            drawn = ngram_join.pd.Series(ngram_join.sketches(np.concatenate(pair), bounds))
+            assert ngram_join.possible_links(drawn, percent).all()
