@@ -11,6 +11,7 @@ import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake import session
@@ -18,6 +19,7 @@ from emberlake.operators import orders as ops
 from emberlake.operators import quality
 from emberlake.sources import log as topic
 from emberlake.streaming import orders as S
+from emberlake.streaming import session_revisions as R
 from emberlake.tables import read_table, stream_path
 
 WINDOW_KEYS = ["window_start", "product_id"]
@@ -113,6 +115,28 @@ def session_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.latest_versions(spark, f"{out}/changes", ["session_id", "user_id"])
 
 
+def run_session_revisions(spark: SparkSession, arrivals: DataFrame, out: str) -> DataFrame:
+    """Stream orders fetch by fetch into session revisions, and return the last word on every session ever published.
+
+    ``out/standing`` then holds the sessions that stand.
+    """
+
+    def start(feed: str) -> StreamingQuery:
+        return S.write_changelog(R.session_revisions(R.read_arrivals_stream(spark, feed)), f"{out}/changes", f"{out}/checkpoint")
+
+    with R.stored_in_rocksdb(spark):
+        S.work_off(spark, arrivals, "fetch_no", f"{out}/arrivals", start)
+    sessions = S.latest_versions(spark, f"{out}/changes", ["user_id", "session_id"])
+    sessions.where(F.col("withdrawn_fetch").isNull()).drop("withdrawn_fetch", "current_id").write.mode("overwrite").parquet(f"{out}/standing")
+    return sessions
+
+
+def order_session_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order session ever published while orders arrived late, and what became of it."""
+    out = _prepare(spark, "order_session_revisions")
+    return run_session_revisions(spark, read_table(spark, data_dir, "order_arrivals"), out)
+
+
 def line_stream_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass the feed's lines through a stream on a five-second processing-time trigger."""
     out = _prepare(spark, "line_stream_passthrough")

@@ -105,3 +105,16 @@ FEED_LINE = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+
+# Decoded orders with the fetch that brought each.
+ORDER_ARRIVAL = T.StructType(
+    [
+        T.StructField("record_id", T.LongType()),
+        T.StructField("fetch_no", T.IntegerType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("order_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+    ]
+)
