@@ -16,7 +16,6 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,7 @@ from emberlake import schemas, session
 from emberlake.functions import events as E
 from emberlake.operators import events as ops
 from emberlake.operators import quality
+from emberlake.sources.files import dataset_exists
 from emberlake.sources.storage import remove_own
 from emberlake.tables import read_table
 
@@ -79,17 +79,6 @@ def load_events_to_gold(lines: DataFrame, gold_path: str, quarantine_path: str,
         _write_partitions(bad.withColumn("landed", folder_landing_date(F.col("src_path"))), quarantine_path, ["landed"])
 
 
-def dataset_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the dataset was ever written.  Any other trouble with reading it is raised."""
-    try:
-        spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-    return True
-
-
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
     """The gold dataset with its year=/month=/day= folders as integer columns."""
     return spark.read.parquet(gold_path)

@@ -23,6 +23,7 @@ from emberlake.streaming import session_revisions as R
 from emberlake.tables import read_table, stream_path
 
 WINDOW_KEYS = ["window_start", "product_id"]
+SESSION_KEYS = ["session_id", "user_id"]
 
 
 def _prepare(spark: SparkSession, job: str) -> str:
@@ -51,13 +52,13 @@ def _stream_log(spark: SparkSession, data_dir: str, out: str, start: Callable[[D
 
 def tumbling_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "tumbling_order_totals")
-    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.tumbling_totals(log), f"{out}/changes", f"{out}/checkpoint"))
+    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.tumbling_totals(log), f"{out}/changes", f"{out}/checkpoint", keys=WINDOW_KEYS))
     return S.latest_versions(spark, f"{out}/changes", WINDOW_KEYS)
 
 
 def sliding_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "sliding_order_totals")
-    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.sliding_totals(log), f"{out}/changes", f"{out}/checkpoint"))
+    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.sliding_totals(log), f"{out}/changes", f"{out}/checkpoint", keys=WINDOW_KEYS))
     return S.latest_versions(spark, f"{out}/changes", WINDOW_KEYS)
 
 
@@ -72,7 +73,7 @@ def run_feed_totals(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     topic.write_topic(records.select("key", "value", "timestamp"), "shop_orders", f"{out}/topic")
     log = S.read_log_stream(spark, f"{out}/topic", max_files_per_trigger=None)
-    S.finish(S.write_changelog(S.tumbling_totals(log), f"{out}/changes", f"{out}/checkpoint"))
+    S.finish(S.write_changelog(S.tumbling_totals(log), f"{out}/changes", f"{out}/checkpoint", keys=WINDOW_KEYS))
     return S.latest_versions(spark, f"{out}/changes", WINDOW_KEYS)
 
 
@@ -111,8 +112,8 @@ def order_session_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _prepare(spark, "session_order_totals")
-    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.session_totals(log), f"{out}/changes", f"{out}/checkpoint"))
-    return S.latest_versions(spark, f"{out}/changes", ["session_id", "user_id"])
+    _stream_log(spark, data_dir, out, lambda log: S.write_changelog(S.session_totals(log), f"{out}/changes", f"{out}/checkpoint", keys=SESSION_KEYS))
+    return S.latest_versions(spark, f"{out}/changes", SESSION_KEYS)
 
 
 def run_session_revisions(spark: SparkSession, arrivals: DataFrame, out: str) -> DataFrame:
@@ -122,11 +123,12 @@ def run_session_revisions(spark: SparkSession, arrivals: DataFrame, out: str) ->
     """
 
     def start(feed: str) -> StreamingQuery:
-        return S.write_changelog(R.session_revisions(R.read_arrivals_stream(spark, feed)), f"{out}/changes", f"{out}/checkpoint")
+        revisions = R.session_revisions(R.read_arrivals_stream(spark, feed))
+        return S.write_changelog(revisions, f"{out}/changes", f"{out}/checkpoint", keys=SESSION_KEYS)
 
     with R.stored_in_rocksdb(spark):
         S.work_off(spark, arrivals, "fetch_no", f"{out}/arrivals", start)
-    sessions = S.latest_versions(spark, f"{out}/changes", ["user_id", "session_id"])
+    sessions = S.latest_versions(spark, f"{out}/changes", SESSION_KEYS)
     sessions.where(F.col("withdrawn_fetch").isNull()).drop("withdrawn_fetch", "current_id").write.mode("overwrite").parquet(f"{out}/standing")
     return sessions
 

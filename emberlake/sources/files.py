@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +14,17 @@ from emberlake import schemas
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
+def dataset_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the dataset was ever written.  Any other trouble with reading it is raised."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
 def read_shards(
     spark: SparkSession, folder: str, schema: T.StructType, name_glob: str = "*.parquet"
 ) -> DataFrame:

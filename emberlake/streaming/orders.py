@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emberlake import schemas
 from emberlake.operators import orders as ops
+from emberlake.sources.files import dataset_exists
 
 WATERMARK_TUMBLING = "15 minutes"
 WATERMARK_SLIDING = "1 second"
@@ -84,23 +85,43 @@ def decoded(log: DataFrame) -> DataFrame:
 # --- sinks -------------------------------------------------------------------------
 
 
-def write_changelog(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+def write_changelog(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                    keys: list[str] | None = None, fold_every: int = 50):
     """Start an update-mode query whose changed rows are appended per batch to ``path``.
 
     Each micro-batch writes ``path/batch=<id>`` with overwrite, so a batch
     replayed after a failure replaces its own output instead of adding to it.
+    With ``keys``, every ``fold_every`` batches the log is folded into a snapshot.
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if keys and (batch_id + 1) % fold_every == 0:
+            fold_changelog(batch.sparkSession, path, keys, batch_id)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def fold_changelog(spark: SparkSession, path: str, keys: list[str], batch_id: int) -> None:
+    """Store the last version of each key up to ``batch_id``, so that readers need no batch up to it any more.
+
+    The mark that readers look for is written last.
+    """
+    latest_versions(spark, path, keys).write.mode("overwrite").parquet(f"{path}/_snapshots/upto={batch_id}")
+    spark.range(1).select(F.lit(batch_id).alias("upto")).write.mode("append").parquet(f"{path}/_folded")
+
+
 def latest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The last version of each key in a changelog written by ``write_changelog``."""
+    """The last version of each key in a changelog written by ``write_changelog``.
+
+    Reads the latest snapshot and the batches after it only.
+    """
     log = spark.read.parquet(path)
+    if dataset_exists(spark, f"{path}/_folded"):
+        upto = spark.read.parquet(f"{path}/_folded").agg(F.max("upto")).first()[0]
+        snapshot = spark.read.parquet(f"{path}/_snapshots/upto={upto}").withColumn("batch", F.lit(upto))
+        log = log.where(F.col("batch") > upto).unionByName(snapshot)
     cols = [c for c in log.columns if c != "batch"]
     last = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), F.col("batch")).alias("v"))
     return last.select(*keys, "v.*").select(*cols)

@@ -68,6 +68,24 @@ def test_stream_labels_equal_batch_labels(spark, data_root):
     assert batch.select(*key).exceptAll(stream.select(*key)).count() == 0
 
 
+def test_a_folded_changelog_reads_no_old_batch(spark, tmp_path):
+    changes = str(tmp_path / "changes")
+    for i in range(5):
+        orders = [("u1", f"o{i}", i, 60 * i), (f"u{i}", f"p{i}", 1, 90_000)]
+        _log(spark, orders).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        log = S.read_log_stream(spark, str(tmp_path / "log"))
+        S.finish(S.write_changelog(S.session_totals(log), changes, str(tmp_path / "state"), keys=["session_id", "user_id"], fold_every=3))
+    folded = spark_rows(S.latest_versions(spark, changes, ["session_id", "user_id"]))
+    whole = spark.read.parquet(changes)
+    last = whole.groupBy("session_id", "user_id").agg(F.max("batch").alias("batch"))
+    assert folded == spark_rows(whole.join(last, ["session_id", "user_id", "batch"]).select(*folded[0]))
+    upto = spark.read.parquet(f"{changes}/_folded").agg(F.max("upto")).first()[0]
+    assert upto >= 2
+    for part in (tmp_path / f"changes/batch={upto - 1}").glob("*"):
+        part.unlink()
+    assert spark_rows(S.latest_versions(spark, changes, ["session_id", "user_id"])) == folded
+
+
 STREAMED = {
     "tumbling_order_totals": order_jobs.tumbling_order_totals,
     "sliding_order_totals": order_jobs.sliding_order_totals,
