@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake import session
+from emberlake.operators import attribution, quality
 from emberlake.operators import events as ops
-from emberlake.operators import quality
 from emberlake.sources import files
 from emberlake import schemas
 from emberlake.tables import read_table
@@ -51,6 +51,11 @@ def unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.unique_events(_lines(spark, data_dir))
 
 
+def creative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks of each creative, and the purchases and revenue that followed them."""
+    return attribution.creative_revenue(_lines(spark, data_dir))
+
+
 def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many players first seen on a date are active again on each later day."""
     return ops.player_retention(_lines(spark, data_dir))

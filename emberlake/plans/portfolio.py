@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from emberlake import schemas, session
 from emberlake.operators import markets as M
+from emberlake.operators import risk
 from emberlake.sources import files
 from emberlake.tables import read_table
 
@@ -204,6 +205,12 @@ def portfolio_as_of(spark: SparkSession, data_dir: str, start: str = RANGE[0], e
     return M.portfolio_as_of(positions, ticks, start, end)
 
 
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str, run_date: str = RANGE[1], days: int = risk.DAYS) -> DataFrame:
+    """What each trader could lose in a day, going by the price moves of the past days."""
+    positions, ticks = _tables(spark, data_dir)
+    return risk.value_at_risk(positions, ticks, run_date, days)
+
+
 def positions_for_date(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """Extract one run date's positions (the filter is pushed into the scan) and write them
     as JSON lines under the date's ``yyyy/MM/dd`` folder."""

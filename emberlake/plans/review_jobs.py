@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake import session
+from emberlake.operators import related
 from emberlake.operators import reviews as R
 from emberlake.sources import files
 from emberlake.tables import read_table, table_path
@@ -76,6 +77,11 @@ def reviews_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ids_per_product(_reviews(spark, data_dir))
 
 
+def also_reviewed_products(spark: SparkSession, data_dir: str, k: int = related.RELATED) -> DataFrame:
+    """The products most similar to each product by who reviewed them."""
+    return related.also_reviewed(_reviews(spark, data_dir), k)
+
+
 def negative_review_samples(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     return R.negative_samples(_reviews(spark, data_dir), seed)
 

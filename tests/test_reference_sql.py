@@ -12,7 +12,9 @@ REPORTS = {
     "player_activity_by_country": event_reports.player_activity_by_country,
     "unique_events": event_reports.unique_events,
     "player_retention": event_reports.player_retention,
+    "creative_revenue": event_reports.creative_revenue,
     "portfolio_as_of": portfolio.portfolio_as_of,
+    "portfolio_value_at_risk": portfolio.portfolio_value_at_risk,
     "ohlcv_bars": portfolio.ohlcv_bars,
     "latest_close": portfolio.latest_close,
     "position_values": portfolio.position_values,
@@ -28,6 +30,7 @@ REPORTS = {
     "distinctive_words_by_product": review_jobs.distinctive_words_by_product,
     "distinctive_words_by_category": review_jobs.distinctive_words_by_category,
     "reviews_per_product": review_jobs.reviews_per_product,
+    "also_reviewed_products": review_jobs.also_reviewed_products,
     "partition_offset_replay": order_jobs.partition_offset_replay,
     "order_payload_decode": order_jobs.order_payload_decode,
     "key_uniqueness_check": order_jobs.key_uniqueness_check,
