@@ -49,3 +49,15 @@ def test_odd_vectors_and_a_large_group(spark, monkeypatch):
     assert vector_dedup.near_vectors(table.limit(0)).count() == 0
     nameless = vector_dedup.near_vectors(spark.createDataFrame([(None, [1.0, 2.0], 1), (3, [1.0, 2.0], 1)], "vec_id long, embedding array<float>, label int"))
     assert answers(nameless) == {None: (0, None), 3: (0, 3)}
+
+
+def test_pairs_in_a_label_much_larger_than_the_window(spark):
+    rng = np.random.default_rng(5)
+    common = np.eye(32)[0] * 3  # the typical cosine of two vectors is 0.9
+    vectors = common + rng.normal(size=(3000, 32)) / np.sqrt(32)
+    near = vectors[:300] + 0.4 * rng.normal(size=(300, 32)) / np.sqrt(32)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate([*vectors, *near])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    want = {d for d, (n, _) in plain_links(rows, 0.98).items() if n}
+    found = {d for d, (n, _) in answers(vector_dedup.near_vectors(table, window=64)).items() if n}
+    assert len(want) > 300 and found <= want and len(found) >= 0.98 * len(want)
