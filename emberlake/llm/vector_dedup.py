@@ -135,12 +135,14 @@ def _windows(threshold: float, window: int):
             rows = pd.concat([tail, batch.assign(new=True)])
             for _, same in rows.groupby(keys, sort=False):
                 vectors, node, error = _restored(same), same["node"].to_numpy(), same["error"].to_numpy()
-                square = np.einsum("ij,ij->i", vectors, vectors)
+                half_square = np.einsum("ij,ij->i", vectors, vectors) / 2
                 for start in range(int((~same["new"]).sum()), len(same), STEP):
                     first = max(0, start - window)
                     here, near = slice(start, start + STEP), slice(first, start + STEP)
-                    distance = square[here, None] + square[None, near] - 2 * vectors[here] @ vectors[near].T
-                    a, b = np.nonzero(distance <= (apart + error[here, None] + error[None, near]) ** 2)
+                    furthest = apart + error[here].max() + error[near].max()
+                    product = vectors[here] @ vectors[near].T
+                    product -= half_square[near]
+                    a, b = np.nonzero(product >= half_square[here, None] - np.float32(furthest**2 / 2))
                     label = linked_rows(len(node[near]), a + start - first, b)
                     moved = label != np.arange(len(label))
                     yield pd.DataFrame({"a": node[near][moved], "b": node[near][label[moved]]})
@@ -179,7 +181,7 @@ def near_vectors(
     linked with nothing and kept.  Vectors of different lengths aren't
     compared.  Other columns are ignored.
     """
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
     usable = (
         F.col("vec_id").isNotNull() & F.col("label").isNotNull() & vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
@@ -188,11 +190,12 @@ def near_vectors(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.when(usable, F.xxhash64("label")).alias("label"),
         F.when(usable, vector).alias("vector"),
+        F.when(usable, F.unhex(F.sha2(F.array_join(vector, ","), 256))).alias("digest"),  # stands for the vector in joins
     )
-    same = ["label", "vector"]
+    same = ["label", "digest"]
     nodes = checkpointed(
         rows.where("vector is not null").groupBy(*same)
-        .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.any_value("vector").alias("vector"))
         .withColumn("size", F.size("vector"))
     )
     centres = label_centres(nodes).select("label", "size", "centre", passes_for(F.col("vectors"), window).alias("passes"))
@@ -214,7 +217,7 @@ def near_vectors(
         nodes.join(links, "node", "left").join(groups, "node", "left")
         .select(*same, (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "node").alias("component"))
     )
-    return rows.join(judged, same, "left").select(
+    return rows.select("vec_id", *same).join(judged, same, "left").select(
         "vec_id",
         F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
