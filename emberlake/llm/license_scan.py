@@ -1,6 +1,6 @@
 """License mentions, found by ordered signature rules.
 
-All licenses share a few forms of signature.  One expression for each form, with
+All licenses share a few forms of signature, and some are known by a sentence of their text.  One expression for each form, with
 the names of all licenses in it, decides whether the form's signatures run on a
 text, so none that could match is left out.  Signatures have priorities: a
 declared identifier beats a grant sentence, which beats a bare name.  A detection
@@ -75,6 +75,20 @@ SIGNATURES = (
     (0.7, r"subject\s+to\s", r"\bsubject\s+to\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:{name})\b"),
     (0.5, r"licen[cs]e|reserved|cc0|\.[05]", r"\b(?:{name})(?<=licen[cs]e|reserved|cc0|\.[05])\b"),  # a bare "x11" is a window system
 )
+# Sentences that only the text of a license holds, so that a text without its name is known too,
+# each with a word of it that is quick to look for.
+TEXT_CONFIDENCE = 0.92
+TEXTS = (
+    ("mit", "hereby", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("boost", "hereby", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("isc", "hereby", r"permission to use, copy, modify, and(?:/or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("apache", "irrevocable", r"perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+)
+# Between the words of such a sentence: white space, and the marks of comment lines in source code.
+_TEXT_GAP = r"[\s*#/;]+"
 
 # Words are runs of letters, digits and all characters beyond ASCII.
 _WORD_CHAR = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -94,13 +108,17 @@ def _pattern(form: str, identifier: str, name: str, address: str) -> str:
 
 def signature_rules() -> list[tuple[float, str, str]]:
     """All rules, best first: confidence, label and regular expression."""
-    return [(confidence, label, _pattern(form, *spellings)) for confidence, _, form in SIGNATURES for label, *spellings in LICENSES]
+    texts = [(TEXT_CONFIDENCE, label, sentence.replace(" ", _TEXT_GAP)) for label, _, sentence in TEXTS]
+    named = [(confidence, label, _pattern(form, *spellings)) for confidence, _, form in SIGNATURES for label, *spellings in LICENSES]
+    return sorted(texts + named, key=lambda rule: -rule[0])
 
 
 def form_gates() -> dict[float, tuple[str, str]]:
     """For the confidence of each form, two expressions that match every text that one of its rules does; the first is quick."""
     spellings = ["|".join(column) for column in list(zip(*LICENSES))[1:]]
-    return {confidence: (part, _pattern(form, *spellings)) for confidence, part, form in SIGNATURES}
+    gates = {confidence: (part, _pattern(form, *spellings)) for confidence, part, form in SIGNATURES}
+    words, sentences = "|".join(word for _, word, _ in TEXTS), "|".join(sentence.replace(" ", _TEXT_GAP) for *_, sentence in TEXTS)
+    return gates | {TEXT_CONFIDENCE: (words, sentences)}
 
 
 def _running_rules(lower: Column) -> Column:
