@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm.common import whole_text
+from emberlake.llm.running import running
 from emberlake.llm.spans import match_spans
 from emberlake.tables import read_table
 
@@ -95,11 +96,11 @@ _WORD_CHAR = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Plain phrases, by first word; their labels hold whatever the signatures say.
 PHRASES = {"mit": ("mit", "license"), "apache": ("apache", "license"), "gpl": ("general", "public", "license")}
-_PHRASE = (
-    f"(?i)(?<!{_WORD_CHAR})(?:"
-    + "|".join(f"({words[0]}){_GAP.join(['', *words[1:]])}" for words in PHRASES.values())
-    + f")(?!{_WORD_CHAR})"
-)
+
+
+def _phrase(*phrases: tuple[str, ...]) -> str:
+    """Any of the phrases, as whole words in a row."""
+    return f"(?i)(?<!{_WORD_CHAR})(?:{'|'.join(_GAP.join(words) for words in phrases)})(?!{_WORD_CHAR})"
 
 
 def _pattern(form: str, identifier: str, name: str, address: str) -> str:
@@ -148,14 +149,32 @@ def _matches(lower: Column) -> Column:
 
 
 def _detections(found: Column) -> Column:
-    """The matches left after suppression."""
+    """The matches left after suppression, by their place.
 
-    def outdone(one: Column, other: Column) -> Column:
-        longer = other["end"] - other["start"] > one["end"] - one["start"]
-        within = (other["start"] <= one["start"]) & (other["end"] >= one["end"])
-        return within & (longer | (other["confidence"] > one["confidence"])) & (other["confidence"] >= one["confidence"])
+    A match falls to one of the same or a higher confidence that holds it and is longer, or that has its place and a higher confidence.
+    One sweep finds them.  All that could outdo a match come before it, so it falls if
+    the furthest end among those of enough confidence reaches its own.
+    """
+    levels = sorted(form_gates(), reverse=True)
+    in_order = F.array_sort(F.transform(found, lambda m: F.struct(
+        m["start"].alias("start"), (-m["end"]).alias("back"), (-m["confidence"]).alias("doubt"), m["label"].alias("label"))))
+    # ``reach``: for each level of confidence, the furthest end of the matches that have at least that
+    first = F.expr(
+        f"named_struct('reach', array_repeat(-1, {len(levels)}), 'keep', false, 'confidence', 0D, 'label', '', 'start', -1, 'end', -1)"
+    )
 
-    return F.filter(found, lambda one: ~F.exists(found, lambda other: outdone(one, other)))
+    def step(before: Column, m: Column) -> Column:
+        end, confidence = -m["back"], -m["doubt"]
+        level = F.array_position(F.lit(levels), confidence).cast("int")
+        twin = (before["start"] == m["start"]) & (before["end"] == end) & (before["confidence"] == confidence)
+        return F.struct(
+            F.transform(before["reach"], lambda r, i: F.when(i + 1 >= level, F.greatest(r, end)).otherwise(r)).alias("reach"),
+            F.when(twin, before["keep"]).otherwise(F.element_at(before["reach"], level) < end).alias("keep"),
+            confidence.alias("confidence"), m["label"].alias("label"), m["start"].alias("start"), end.alias("end"),
+        )
+
+    kept = F.filter(running(in_order, first, step), lambda m: m["keep"])
+    return F.transform(kept, lambda m: F.struct(*[m[name].alias(name) for name in ("confidence", "label", "start", "end")]))
 
 
 def license_mentions(documents: DataFrame) -> DataFrame:
@@ -168,7 +187,7 @@ def license_mentions(documents: DataFrame) -> DataFrame:
     text = whole_text()
     words = F.regexp_count(text, F.lit(f"{_WORD_CHAR}+")).cast("long")
     found = documents.select(
-        "doc_id", text.alias("text"), words.alias("n_words"), match_spans(text, F.lit(_PHRASE)).alias("spans"),
+        "doc_id", text.alias("text"), words.alias("n_words"), match_spans(text, F.lit(_phrase(*PHRASES.values()))).alias("spans"),
         F.lower(text).alias("lower"),  # once for all rules
     ).withColumn("found", _matches(F.col("lower")))
 
@@ -176,12 +195,7 @@ def license_mentions(documents: DataFrame) -> DataFrame:
         return F.regexp_count(F.substring("text", F.lit(1), span["start"]), F.lit(f"{_WORD_CHAR}+")).cast("long")
 
     some = F.size("spans") > 0
-    matched = F.transform("spans", lambda s: F.lower(F.substring("text", s["start"] + 1, s["end"] - s["start"])))
-
-    def label(name: str, first_word: str) -> Column:
-        return F.when(F.exists(matched, lambda m: m.startswith(first_word)), F.lit(name))
-
-    labels = [label(name, words[0]) for name, words in PHRASES.items()]
+    labels = [F.when(F.col("text").rlike(_phrase(words)), F.lit(name)) for name, words in PHRASES.items()]
     return found.select(
         "doc_id",
         "n_words",

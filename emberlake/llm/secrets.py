@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm.common import whole_text
-from emberlake.llm.spans import match_spans
+from emberlake.llm.spans import match_spans, no_spans, spans_near
 from emberlake.tables import read_table
 
 ASSIGNMENT = (
@@ -33,11 +33,6 @@ SCOPE = 240
 KINDS = ("assign", "access", "hex", "linked")
 
 
-def _near(part: Column, others: Column, scope: int) -> Column:
-    """Whether some interval of ``others`` overlaps ``part`` widened by ``scope``."""
-    return F.exists(others, lambda o: (o["start"] < part["end"] + scope) & (o["end"] > part["start"] - scope))
-
-
 def _labelled(spans: Column, kind: str) -> Column:
     rank = F.lit(KINDS.index(kind))
     return F.transform(spans, lambda s: F.struct(
@@ -67,13 +62,10 @@ def secret_spans(documents: DataFrame, scope: int = SCOPE) -> DataFrame:
         F.when(text.rlike(r"AKIA|://"), match_spans(text, F.lit(TOKEN))).alias("weak"),
         F.when(text.contains("://"), match_spans(text, F.lit(ENDPOINT))).alias("endpoint"),
     )
-    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
-    weak, endpoint = F.coalesce("weak", none), F.coalesce("endpoint", none)
-    complements = F.concat("access", endpoint)
-    linked = F.filter(
-        weak,
-        lambda w: _near(w, complements, scope) & ~_near(w, F.col("assign"), 0) & ~_near(w, F.concat("access", endpoint), 0),
-    )
+    complements = F.concat("access", F.coalesce("endpoint", no_spans()))
+    completed = spans_near(F.col("weak"), complements, scope)
+    linked = spans_near(spans_near(completed, complements, 0, near=False), F.col("assign"), 0, near=False)
+    linked = F.when(F.size("weak") > 0, linked).otherwise(no_spans())
     return found.select("doc_id", "assign", "access", "hex", linked.alias("linked"))
 
 
