@@ -1,9 +1,9 @@
 """Running values over an array, as Spark expressions.
 
 ``aggregate`` returns only its last state, and an array that keeps all states
-is copied for each one added.  Here, the states are gathered in short blocks
-and the blocks in a list, so that an array of n items costs about n ** (4 / 3)
-copied references, not n ** 2.
+is copied for each one added.  Here, a first pass keeps only the state before each
+short block, and a second pass gathers the states within each block.  So an array of n items costs
+about n ** (4 / 3) copied states, not n ** 2.
 """
 
 from __future__ import annotations
@@ -22,20 +22,23 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
     """The state after each item: ``step`` of the state before it (at first ``first``) and the item."""
 
-    def last(states: Column) -> Column:
-        return F.element_at(states, -1)
+    def after(block: Column, before: Column) -> Column:
+        return F.aggregate(block, before, step)
 
-    def of_block(block: Column, before: Column) -> Column:
-        return F.aggregate(block, F.array(before), lambda states, item: F.concat(states, F.array(step(last(states), item))))
+    def extended(states: Column, state_after: Callable[[Column], Column]) -> Column:
+        return F.concat(states, F.array(state_after(F.element_at(states, -1))))
 
-    def of_all(every: Column) -> Column:
-        size = F.ceil(F.cbrt(F.greatest(F.size(every), F.lit(1)))).cast("int")
-        starts = F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), size)
-        blocks = F.transform(starts, lambda at: F.slice(every, at, size))
-        states = F.aggregate(
-            blocks, F.array(F.array(first)), lambda done, block: F.concat(done, F.array(of_block(block, last(last(done)))))
-        )
-        # each block begins with the state before it
-        return F.flatten(F.transform(states, lambda block: F.slice(block, F.lit(2), F.size(block))))
+    def within(block: Column, before: Column) -> Column:
+        states = F.aggregate(block, F.array(before), lambda done, item: extended(done, lambda last: step(last, item)))
+        return F.slice(states, F.lit(2), F.size(block))
 
-    return bound(items, of_all)
+    def of_blocks(blocks: Column) -> Column:
+        befores = F.aggregate(blocks, F.array(first), lambda done, block: extended(done, lambda last: after(block, last)))
+        return F.flatten(F.zip_with(blocks, F.slice(befores, F.lit(1), F.size(blocks)), within))
+
+    def cut(every: Column) -> Column:
+        n = F.greatest(F.size(every), F.lit(1))
+        size = F.ceil(F.cbrt(n)).cast("int")
+        return F.transform(F.sequence(F.lit(1), n, size), lambda at: F.slice(every, at, size))
+
+    return bound(bound(items, cut), of_blocks)
