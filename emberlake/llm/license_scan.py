@@ -205,7 +205,7 @@ def license_mentions(documents: DataFrame) -> DataFrame:
             F.when(some, word_at(F.element_at("spans", -1))).alias("last"),
         ).alias("phrases"),
         F.when(some, F.array_compact(F.array(*labels))).otherwise(F.expr("cast(array() as array<string>)")).alias("phrase_labels"),
-        _detections(F.col("found")).alias("detections"),
+        F.when(F.size("found") > 0, _detections(F.col("found"))).otherwise(F.col("found")).alias("detections"),
     )
 
 
