@@ -95,6 +95,15 @@ def test_gold_tables(spark, folder):
     assert all(r["passed"] for r in lake.gold_schema_check(spark, folder).collect())
 
 
+def test_several_tasks_write_the_folders_of_types_and_users(spark, tmp_path):
+    """Made-up players; however little they bring, their folders are dealt to several tasks."""
+    gold = spark.range(40).selectExpr("'play' event_type", "id user_id", "1 year", "1 month", "1 day", "string(id) event_id")
+    lake.write_by_type_and_user(gold, str(tmp_path))
+    files = list(tmp_path.glob("event_type=play/user_id=*/*.parquet"))
+    assert len(files) == 40
+    assert len({file.name.split("-")[1] for file in files}) > 4
+
+
 def test_bronze_manifest(spark, folder):
     found = {r["src_path"]: (r["status"], r["landing_date"], r["lines"]) for r in lake.bronze_landing(spark, folder).collect()}
     assert found == {
