@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -274,13 +275,47 @@ def session_labels(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, timeo
     )
 
 
-TOTALS_SCHEMA = (
-    "session_id string, user_id string, total_quantity bigint, order_ids array<string>, timestamps array<timestamp>"
-)
+# Times are in microseconds.
+TOTALS_SCHEMA = "session_id string, user_id string, total_quantity bigint, order_ids array<string>, times_us array<bigint>"
 TOTALS_STATE = (
-    "session_start_us long, last_us long, total_quantity long, has_quantity boolean, "
-    "order_ids array<string>, times_us array<long>"
+    "users array<struct<user_id string, session_start_us bigint, last_us bigint, total_quantity bigint, has_quantity boolean, "
+    "order_ids array<string>, times_us array<bigint>>>"
 )
+# Handing a group to Python costs far more than the work on a user's few orders, so state is kept per group of users.
+USER_GROUPS = 4096
+
+
+def user_group() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_GROUPS)).cast("int").alias("user_group")
+
+
+def session_id(user: str, start_us: int) -> str:
+    return f"{user}-{datetime.fromtimestamp(start_us // 1_000_000, timezone.utc):%Y%m%d%H%M%S}"
+
+
+def _user_totals(us, order_ids, quantity, known, gap_us: int, before: tuple | None) -> tuple[list[tuple], tuple]:
+    """Totals of the sessions that one user's new orders (by time) touch, and what to keep of the user.
+
+    ``before`` is what was kept last time: the current session's start, its last order's time, and its totals.
+    """
+    seen = np.maximum.accumulate(np.concatenate([[before[1] if before else us[0]], us]))
+    new = (us - seen[:-1]) >= gap_us
+    carried = before is not None and not new[0]
+    new[0] = True
+    begins = np.flatnonzero(new)
+    sums, has = np.add.reduceat(quantity, begins).tolist(), np.logical_or.reduceat(known, begins).tolist()
+    begins = begins.tolist()
+    rows = []
+    for k, (begin, end) in enumerate(zip(begins, [*begins[1:], len(us)])):
+        start, total, has_total = int(us[begin]), sums[k], has[k]
+        ids, times = {i for i in order_ids[begin:end] if isinstance(i, str)}, set(us[begin:end].tolist())
+        if k == 0 and carried:
+            start, total, has_total = before[0], total + before[2], has_total or before[3]
+            ids.update(before[4])
+            times.update(before[5])
+        rows.append((start, total, has_total, sorted(ids), sorted(times)))
+    start, *totals = rows[-1]
+    return rows, (start, int(seen[-1]), *totals)
 
 
 def _totals_group(gap_us: int, timeout_us: int):
@@ -291,54 +326,31 @@ def _totals_group(gap_us: int, timeout_us: int):
         pdf = pd.concat(list(batches), ignore_index=True)
         if pdf.empty:
             return
-        user = key[0]
-        pdf = pdf.sort_values("timestamp", kind="stable", ignore_index=True)
+        expired_us = state.getCurrentWatermarkMs() * 1000 - timeout_us
+        kept = {user: rest for user, *rest in state.get[0] if rest[1] > expired_us} if state.exists else {}
         us = pdf["timestamp"].to_numpy().astype("datetime64[us]").astype(np.int64)
-        if state.exists:
-            start_us, last_us, total, has_qty, ids, times = state.get
-        else:
-            start_us, last_us, total, has_qty, ids, times = None, None, 0, False, [], []
-        seen = np.maximum.accumulate(np.concatenate([[last_us if last_us is not None else us[0]], us]))
-        new = (us - seen[:-1]) >= gap_us
-        if last_us is None:
-            new[0] = True
-        first_us = np.where(new, us, np.int64(-1))
-        if start_us is not None and not new[0]:
-            first_us[0] = start_us
-        first_us = np.maximum.accumulate(first_us)
-        pdf["_first"] = first_us
-        pdf["_us"] = us
+        codes, users = pd.factorize(pdf["user_id"])
+        order = np.lexsort((us, codes))
+        us, order_ids = us[order], pdf["order_id"].to_numpy()[order]
+        known = pdf["quantity"].notna().to_numpy()[order]
+        quantity = pdf["quantity"].fillna(0).to_numpy()[order].astype(np.int64)
+        ends = np.cumsum(np.bincount(codes)).tolist()
         rows = []
-        carried = start_us if (start_us is not None and not new[0]) else None
-        for first, part in pdf.groupby("_first", sort=True):
-            qty = part["quantity"].dropna()
-            s_total, s_has = int(qty.sum()), bool(len(qty))
-            s_ids = set(part["order_id"].dropna())
-            s_times = set(int(t) for t in part["_us"])
-            if first == carried:
-                s_total, s_has = s_total + int(total or 0), s_has or bool(has_qty)
-                s_ids |= set(ids or [])
-                s_times |= set(times or [])
-            rows.append((int(first), s_total, s_has, sorted(s_ids), sorted(s_times)))
-        first, s_total, s_has, s_ids, s_times = rows[-1]
-        state.update((first, int(seen[-1]), s_total, s_has, s_ids, s_times))
-        _expire(state, int(seen[-1]), timeout_us)
-        yield pd.DataFrame(
-            {
-                "session_id": [user + "-" + pd.Timestamp(r[0], unit="us").strftime("%Y%m%d%H%M%S") for r in rows],
-                "user_id": user,
-                "total_quantity": [r[1] if r[2] else None for r in rows],
-                "order_ids": [r[3] for r in rows],
-                "timestamps": [list(pd.to_datetime(r[4], unit="us")) for r in rows],
-            }
-        )
+        for user, begin, end in zip(users, [0, *ends], ends):
+            part = slice(begin, end)
+            sessions, kept[user] = _user_totals(us[part], order_ids[part], quantity[part], known[part], gap_us, kept.get(user))
+            rows += [(session_id(user, start), user, total if has else None, ids, times) for start, total, has, ids, times in sessions]
+        state.update(([(user, *rest) for user, rest in kept.items()],))
+        _expire(state, max(rest[1] for rest in kept.values()), timeout_us)
+        out = pd.DataFrame(rows, columns=["session_id", "user_id", "total_quantity", "order_ids", "times_us"])
+        yield out.astype({"total_quantity": "Int64"})
 
     return totals
 
 
 def session_totals(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, timeout: str = SESSION_TIMEOUT,
                    watermark: str = WATERMARK_SESSION) -> DataFrame:
-    """Running totals per labelled session, kept in the per-user session state.
+    """Running totals per labelled session, kept in the session state of groups of users.
 
     The same session rule as ``session_labels``; the state also holds the
     current session's summed quantity and its distinct order ids and times,
@@ -348,13 +360,16 @@ def session_totals(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, timeo
     """
     orders = decoded(log).where(F.col("user_id").isNotNull()).withWatermark("timestamp", watermark)
     timeout_us = int(pd.Timedelta(timeout).total_seconds() * 1_000_000)
-    return orders.select("user_id", "order_id", "quantity", "timestamp").groupBy("user_id").applyInPandasWithState(
+    totals = orders.select(user_group(), "user_id", "order_id", "quantity", "timestamp").groupBy("user_group").applyInPandasWithState(
         _totals_group(gap_minutes * 60 * 1_000_000, timeout_us),
         TOTALS_SCHEMA,
         TOTALS_STATE,
         "update",
         GroupStateTimeout.EventTimeTimeout,
     )
+    return totals.select(
+        "session_id", "user_id", "total_quantity", "order_ids", F.transform("times_us", F.timestamp_micros).alias("timestamps")
+    )
 
 
 def late_rows(batch: DataFrame, watermark_us: int | None) -> DataFrame:

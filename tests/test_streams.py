@@ -56,6 +56,21 @@ def test_session_totals_state(spark):
     assert got["u2-20240301000000"].total_quantity is None
 
 
+def test_session_totals_keep_users_of_a_group_apart(spark, tmp_path, monkeypatch):
+    """Three made-up users share one state entry; only some of them order again in the second micro-batch."""
+    monkeypatch.setattr(S, "USER_GROUPS", 1)
+    for orders in ([("u1", "a", 1, 0), ("u2", "b", 2, 30), ("u3", "c", None, 60)], [("u3", "d", 4, 120), ("u1", "e", 8, 900)]):
+        _log(spark, orders).coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        log = S.read_log_stream(spark, str(tmp_path / "log"))
+        query = S.write_changelog(S.session_totals(log), str(tmp_path / "changes"), str(tmp_path / "state"))
+        S.finish(query)
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+    found = S.latest_versions(spark, str(tmp_path / "changes"), ["session_id", "user_id"]).collect()
+    assert {(r.session_id, r.total_quantity, *r.order_ids, len(r.timestamps)) for r in found} == {
+        ("u1-20240301000000", 1, "a", 1), ("u1-20240301001500", 8, "e", 1), ("u2-20240301000030", 2, "b", 1), ("u3-20240301000100", 4, "c", "d", 2),
+    }
+
+
 def test_stream_labels_equal_batch_labels(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     out = tempfile.mkdtemp(prefix="out-")
