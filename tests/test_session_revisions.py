@@ -75,3 +75,15 @@ def test_revisions_of_a_table(spark, data_root, monkeypatch, folder):
     rows = [tuple(r) for r in table.select("fetch_no", "event_time", "order_id", "user_id", "quantity").collect()]
     found = order_jobs.order_session_revisions(spark, str(data_root / folder)).collect()
     assert found and {tuple(r) for r in found} == plain_revisions(rows) and len(set(found)) == len(found)
+
+
+@pytest.mark.parametrize("records", [10, 1000])
+def test_users_of_a_group_keep_their_own_sessions(spark, tmp_path, monkeypatch, records):
+    """Made-up orders of five users with one state group; every third fetch brings an early order."""
+    monkeypatch.setattr(S, "RECORDS_PER_STEP", records)
+    monkeypatch.setattr(S, "USER_GROUPS", 1)
+    day = dt.datetime(2024, 3, 1)
+    rows = [(1 + i // 10, day + dt.timedelta(minutes=(i * 37) % 90), f"o{i % 25}", f"u{i % 5}", i % 4 or None) for i in range(30)]
+    orders = spark.createDataFrame([(i, f, t.replace(tzinfo=dt.timezone.utc), o, u, "p", q) for i, (f, t, o, u, q) in enumerate(rows)], schemas.ORDER_ARRIVAL)
+    found = {tuple(r) for r in order_jobs.run_session_revisions(spark, orders, str(tmp_path)).collect()}
+    assert found == plain_revisions(rows)
