@@ -26,6 +26,20 @@ def test_a_failed_delivery_is_undone_and_landed_again(spark, raw):
     assert {tuple(r) for r in lake_changes.failed_landing_undo(spark, folder).collect()} == want
 
 
+def test_a_day_of_many_files_is_listed_in_few_tasks(spark, tmp_path, monkeypatch):
+    """One landing date with 40 made-up files; a task for each would report more than all file names."""
+    monkeypatch.setattr(lake, "TASKS_PER_CORE", 1)
+    bronze, context = str(tmp_path / "bronze"), spark.sparkContext
+    lake.land_bronze(lines(spark, {f"data/2024-03-05/{i}.json": [f"line {i}"] for i in range(40)}), bronze)
+    context.setJobGroup("listing", "")
+    landed = lake.landed_text(spark, bronze)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and sum(s.numTasks for s in stages) <= context.defaultParallelism
+    assert sorted(r["value"] for r in landed.collect()) == sorted(f"line {i}" for i in range(40))
+
+
 def test_widened_gold_equals_a_wide_load(spark, raw, tmp_path):
     folder, table = raw
     gold, bad = str(tmp_path / "gold"), str(tmp_path / "bad")
