@@ -13,8 +13,10 @@ may share a bit, so some phrases are counted needlessly, but none is missed.
 What a phrase's cycle is follows from the tables alone: a shard counts it if its
 parts are marked now, but weren't when the shard was scanned last.
 
-The scans work on fingerprints of words.  At last, the texts of the frequent phrases are
-counted, and all results rest on these counts.
+The scans work on 64-bit fingerprints.  A phrase is counted in every shard exactly once, so
+its count is complete, and one place that holds it, a small part of the corpus, is kept with it.
+At last, each frequent phrase is read from that place only, so the rows made for
+the texts of phrases follow the number of phrases rather than that of their occurrences.
 """
 
 from __future__ import annotations
@@ -39,6 +41,10 @@ SHARDS = 3
 TABLE_BITS = 26
 #: Bytes of text handled at once, or one text if it is longer.
 TEXT_BYTES = 4_000_000
+#: Places of each shard, as a power of two.  Few of them take little room in the rows of counts.
+PLACE_BITS = 6
+#: Spreads the places over the bits of a fingerprint; small enough for products in 63 bits.
+SPREAD = 0x9E3779B97F4A7
 
 BLANKS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 _BREAK = np.isin(np.arange(256), list(BREAKS))
@@ -115,10 +121,25 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.nd
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get()
     turn = task.partitionId() if task else 0
+    rng = np.random.default_rng(turn)
     for language, buffer in _by_language(batches):
         turn += 1
-        encoded = pa.array([words(buffer)[0].tobytes()], type=pa.binary())
-        yield pa.record_batch({"lang": pa.array([language]), "words": encoded, "shard": pa.array([turn % SHARDS], type=pa.int32())})
+        starts = np.count_nonzero(np.diff(_SEPARATOR[buffer].view(np.int8), prepend=1) < 0)
+        yield pa.record_batch(
+            {
+                "lang": pa.array([language]),
+                "text": pa.array([buffer.tobytes()], type=pa.binary()),
+                "n": pa.array([starts], type=pa.int64()),
+                "place": pa.array([rng.integers(2**PLACE_BITS)], type=pa.int32()),
+                "shard": pa.array([turn % SHARDS], type=pa.int32()),
+            }
+        )
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, int]]:
+    for batch in batches:
+        for language, text, place in zip(batch.column("lang").to_pylist(), batch.column("text"), batch.column("place").to_pylist()):
+            yield language, np.frombuffer(text.as_buffer(), dtype=np.uint8), place
 
 
 def _packed(table: np.ndarray) -> bytes:
@@ -130,19 +151,19 @@ def _unpacked(table: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(table), dtype=np.uint8)
 
 
-def _counted(now: bytes, before: bytes, longest: int, single: bool):
-    """Counts the phrases whose parts are marked ``now`` but weren't ``before``, and single words if asked to."""
+def _counted(now: bytes, before: bytes, longest: int, step: int):
+    """Counts the phrases whose parts are marked ``now`` but weren't ``before``, and single words in the first scan of all shards."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked, counted = _unpacked(now), _unpacked(before)
-        for batch in batches:
-            for language, encoded in zip(batch.column("lang").to_pylist(), batch.column("words")):
-                active = None
-                for keys, whole in phrase_keys(np.frombuffer(encoded.as_buffer(), dtype=np.uint64), language, longest):
-                    used = keys[whole & active] if active is not None else keys if single else keys[:0]
-                    key, n = np.unique(used, return_counts=True)
-                    yield pa.record_batch({"key": pa.array(key.view(np.int64)), "n": pa.array(n.astype(np.int64))})
-                    active = _parts_marked(marked, keys, whole) & ~_parts_marked(counted, keys, whole)
+        for language, buffer, place in _chunks(batches):
+            active = None
+            for keys, whole in phrase_keys(words(buffer)[0], language, longest):
+                used = keys[whole & active] if active is not None else keys if step < SHARDS else keys[:0]
+                key, n = np.unique(used, return_counts=True)
+                first = np.full(len(key), (step << PLACE_BITS) + place, dtype=np.int32)
+                yield pa.record_batch({"key": pa.array(key.view(np.int64)), "first": pa.array(first), "n": pa.array(n.astype(np.int64))})
+                active = _parts_marked(marked, keys, whole) & ~_parts_marked(counted, keys, whole)
 
     return counts
 
@@ -156,44 +177,47 @@ def _marked(table: np.ndarray, reached: DataFrame) -> np.ndarray:
     return table
 
 
-def frequent_marks(corpus: DataFrame, least: int, longest: int) -> np.ndarray:
-    """The table of all phrases that occur ``least`` times or more in their language."""
+def frequent_keys(corpus: DataFrame, least: int, longest: int) -> tuple[np.ndarray, DataFrame]:
+    """The table of all phrases that occur ``least`` times or more in their language, and their ``key, place, n``."""
     tables = [np.zeros(2**TABLE_BITS // 8, dtype=np.uint8)]
     pending = None
     for step in range(longest * SHARDS + 1):
         before = tables[max(0, step - SHARDS)]
         if step >= SHARDS and np.array_equal(before, tables[-1]):
             break
-        shard = corpus.where(F.col("shard") == step % SHARDS).select("lang", "words")
-        seen = shard.mapInArrow(_counted(_packed(tables[-1]), _packed(before), longest, single=step < SHARDS), "key long, n long")
-        seen = seen.withColumn("since", F.lit(step))
-        total = (seen if pending is None else seen.union(pending)).groupBy("key").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
-        total = checkpointed(total)
-        tables.append(_marked(tables[-1], total.where(F.col("n") >= least)))
-        # What is marked needs no more counting, and what has seen all shards can't get there.
-        pending = total.where((F.col("n") < least) & (F.col("since") > step + 1 - SHARDS))
-    return tables[-1]
+        shard = corpus.where(F.col("shard") == step % SHARDS).select("lang", "text", "place")
+        seen = shard.mapInArrow(_counted(_packed(tables[-1]), _packed(before), longest, step), "key long, first int, n long")
+        total = (seen if pending is None else seen.union(pending)).groupBy("key").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
+        frequent, since = F.col("n") >= least, F.shiftright("first", PLACE_BITS)
+        # What has seen all shards without getting there never will.
+        pending = checkpointed(total.where(frequent | (since > step + 1 - SHARDS)))
+        # What had seen all shards before this step is marked already.
+        tables.append(_marked(tables[-1], pending.where(frequent & (since > step - SHARDS))))
+    place = F.col("first") % (SHARDS << PLACE_BITS)
+    return tables[-1], pending.where(F.col("n") >= least).select("key", place.cast("long").alias("place"), "n")
 
 
-def _named(packed: bytes, longest: int):
-    """Counts the texts of the phrases in the table."""
+def _named(marked: bytes, places: bytes, longest: int):
+    """The texts of the phrases that are marked and are to be read from this place."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _unpacked(packed)
-        for language, buffer in _by_language(batches):
+        table, spots = _unpacked(marked), _unpacked(places)
+        for language, buffer, place in _chunks(batches):
             marks, start, end = words(buffer)
             data = buffer.tobytes()
             for size, (keys, whole) in enumerate(phrase_keys(marks, language, longest), 1):
                 at = np.flatnonzero(_is_marked(table, keys) & whole)
-                _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                spot = keys[at] ^ np.uint64(place * SPREAD)
+                at = at[_is_marked(spots, spot) & _is_marked(spots, spot >> np.uint64(32))]
+                key, first = np.unique(keys[at], return_index=True)
                 at = at[first]
                 phrases = [b" ".join(data[a:b].split()) for a, b in zip(start[at].tolist(), end[at + size - 1].tolist())]
                 yield pa.record_batch(
                     {
+                        "key": pa.array(key.view(np.int64)),
                         "lang": pa.array([language] * len(at), type=pa.string()),
                         "phrase": pa.array([p.decode("utf-8", "replace") for p in phrases], type=pa.string()),
                         "size": pa.array(np.full(len(at), size, dtype=np.int32)),
-                        "f": pa.array(n.astype(np.int64)),
                     }
                 )
 
@@ -204,14 +228,20 @@ def frequent_phrases(documents: DataFrame, least: int, longest: int) -> tuple[Da
     """``lang, phrase, size, f`` of all phrases of up to ``longest`` words that occur ``least`` times, and ``lang, n``, its words."""
     spark = documents.sparkSession
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    path = f"{run_dir(spark, 'phrases')}/words"
-    columns = "lang string, words binary, shard int"
+    path = f"{run_dir(spark, 'phrases')}/texts"
+    columns = "lang string, text binary, n long, place int, shard int"
     rows.mapInArrow(_encoded, columns).write.option("compression", "zstd").partitionBy("shard").parquet(path)
     corpus = spark.read.schema(columns).parquet(path)
-    table = frequent_marks(corpus, least, longest)
-    counted = rows.mapInArrow(_named(_packed(table), longest), "lang string, phrase string, size int, f long")
-    found = counted.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where(F.col("f") >= least)
-    totals = corpus.groupBy("lang").agg((F.sum(F.length("words")) / 8).cast("long").alias("n"))
+    table, frequent = frequent_keys(corpus, least, longest)
+    spot = F.col("key").bitwiseXOR(F.col("place") * F.lit(SPREAD))
+    spots = _marked(np.zeros_like(table), frequent.select(F.explode(F.array(spot, F.shiftright(spot, 32))).alias("key")))
+    place = (F.col("shard") * 2**PLACE_BITS + F.col("place")).alias("place")
+    named = corpus.select("lang", "text", place).mapInArrow(
+        _named(_packed(table), _packed(spots), longest), "key long, lang string, phrase string, size int"
+    )
+    # Phrases that only share their bits with others find no partner here.
+    found = named.dropDuplicates(["key"]).join(frequent, "key").select("lang", "phrase", "size", F.col("n").alias("f"))
+    totals = corpus.groupBy("lang").agg(F.sum("n").alias("n"))
     return checkpointed(found), totals
 
 

@@ -66,6 +66,27 @@ def test_small_tables_and_odd_texts(spark, monkeypatch, bits):
     assert {tuple(r) for r in found} == plain_collocations(list(zip(texts, langs)), least=12, top=25)
 
 
+def test_rows_for_texts_follow_the_number_of_phrases(spark, monkeypatch):
+    """Many chunks hold the same phrases, but each phrase is read from one of them."""
+    monkeypatch.setattr(phrases, "TEXT_BYTES", 300)
+    made, named = spark.sparkContext.accumulator(0), phrases._named
+
+    def counting(*args):
+        texts = named(*args)
+
+        def counted(batches):
+            for batch in texts(batches):
+                made.add(batch.num_rows)
+                yield batch
+
+        return counted
+
+    monkeypatch.setattr(phrases, "_named", counting)
+    found, _ = phrases.frequent_phrases(documents(spark, ["one two three four five six"] * 400).repartition(4), least=30, longest=4)
+    assert {(r.phrase, r.f) for r in found.collect()} >= {("one", 400), ("three four five six", 400)}
+    assert found.count() == 18 and made.value < 2 * 18
+
+
 def test_tables_without_phrases(spark):
     assert collocations(documents(spark, ["a"]).limit(0)).collect() == []
     assert collocations(documents(spark, [None, "", "a b c"])).collect() == []
